@@ -21,6 +21,7 @@ from eventide.functions.json import (
 )
 from eventide.functions.text import utf8_text
 from eventide.functions.time import millis_in_range, millis_to_timestamp
+from eventide.session import configure
 
 # Fields of a reading, with their types, in payload-check order.
 READING_FIELDS = (("deviceId", "long"), ("temperature", "double"), ("humidity", "double"), ("timestamp", "long"))
@@ -56,6 +57,7 @@ def classify_sensor_records(
     ``keep_payload_timestamp`` adds ``payload_ms``: the payload's timestamp key
     converted leniently, null when absent, for accepted records.
     """
+    configure(records.sparkSession)
     keys = TIMESTAMPED_KEYS if require_timestamp else UNTIMESTAMPED_KEYS
     parsed = records.withColumn("_v", parse_json_bytes("value"))
     v = F.col("_v")
@@ -123,6 +125,7 @@ def coerced_fields(records: DataFrame) -> DataFrame:
     A field is null only when its exact-case key is absent; a present key
     always yields a number.
     """
+    configure(records.sparkSession)
     v = F.col("_v")
     return (
         records.withColumn("_v", parse_json_bytes("value"))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.json import parse_json_bytes, top_level_type
 from eventide.functions.text import utf8_text
+from eventide.session import configure
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -114,6 +115,7 @@ def json_messages(records: DataFrame) -> DataFrame:
     Columns: partition, offset, record_time, value_text, value_type, key_type.
     The type is null for a null or invalid payload.
     """
+    configure(records.sparkSession)
     return records.select(
         "partition",
         "offset",
