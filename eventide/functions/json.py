@@ -20,19 +20,26 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _ends(text: Column) -> tuple[Column, Column]:
+def first_char(text: Column | str) -> Column:
+    """First character of ``text`` after JSON whitespace ('' when there is none)."""
+    t = _c(text)
     ws = F.lit(JSON_WHITESPACE)
-    first = F.substring(F.call_function("ltrim", ws, text), 1, 1)
-    last = F.substring(F.call_function("rtrim", ws, text), -1, 1)
-    return first, last
+    # Trim a short head first; only text that starts with a long run of
+    # whitespace needs the whole string trimmed.
+    head = F.substring(F.call_function("ltrim", ws, F.substring(t, 1, 64)), 1, 1)
+    return F.when(head != "", head).otherwise(F.substring(F.call_function("ltrim", ws, t), 1, 1))
 
 
-def json_kind(text: Column | str) -> Column:
-    """Kind of the top-level JSON value of ``text`` judged by its first character.
+def last_char(text: Column | str) -> Column:
+    """Last character of ``text`` before trailing JSON whitespace ('' when there is none)."""
+    t = _c(text)
+    ws = F.lit(JSON_WHITESPACE)
+    tail = F.substring(F.call_function("rtrim", ws, F.substring(t, -64, 64)), -1, 1)
+    return F.when(tail != "", tail).otherwise(F.substring(F.call_function("rtrim", ws, t), -1, 1))
 
-    Only meaningful for text that parses; see :func:`parse_json_text`.
-    """
-    first, _ = _ends(_c(text))
+
+def kind_of_first(first: Column) -> Column:
+    """Kind of a JSON value from its first character."""
     return (
         F.when(first == "{", F.lit("object"))
         .when(first == "[", F.lit("array"))
@@ -43,16 +50,13 @@ def json_kind(text: Column | str) -> Column:
     )
 
 
-def parse_json_text(text: Column | str) -> Column:
-    """Parse UTF-8 text into a VARIANT, or null when it is not one complete JSON value.
+def closes_value(first: Column, last: Column) -> Column:
+    """True when the last character closes the value the first one opens.
 
-    ``try_parse_json`` stops after the first complete value, so text that
-    carries anything but whitespace after it is rejected here by checking that
-    the last character closes the value the first character opened.
+    ``try_parse_json`` stops after the first complete value, so text carrying
+    anything but whitespace after it is caught by this check.
     """
-    t = _c(text)
-    first, last = _ends(t)
-    closes = (
+    return (
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")
         .when(first == '"', last == '"')
@@ -60,8 +64,17 @@ def parse_json_text(text: Column | str) -> Column:
         .when(first == "n", last == "l")
         .otherwise(last.rlike("^[0-9]$"))
     )
-    parsed = F.try_parse_json(t)
-    return F.when(parsed.isNotNull() & closes, parsed)
+
+
+def json_kind(text: Column | str) -> Column:
+    """Kind of the top-level JSON value of ``text``; only meaningful for text that parses."""
+    return kind_of_first(first_char(text))
+
+
+def parse_json_text(text: Column | str) -> Column:
+    """Parse UTF-8 text into a VARIANT, or null when it is not one complete JSON value."""
+    t = _c(text)
+    return F.when(closes_value(first_char(t), last_char(t)), F.try_parse_json(t))
 
 
 def parse_json_bytes(value: Column | str) -> Column:
@@ -107,3 +120,25 @@ def lenient_long(variant: Column | str, name: str) -> Column:
         F.lit(0).cast("bigint"),
     )
     return F.when(has_field(v, name), value)
+
+
+def field_variant(variant: Column | str, name: str) -> Column:
+    """The exact-case field ``name`` of an object as its own VARIANT; null when absent."""
+    return F.try_variant_get(_c(variant), _path(name), "variant")
+
+
+def lenient_double_of(field: Column | str) -> Column:
+    """Lenient double of an extracted field VARIANT; null only when the field is null (absent)."""
+    f = _c(field)
+    return F.when(f.isNotNull(), F.coalesce(F.try_variant_get(f, "$", "double"), F.lit(0.0)))
+
+
+def lenient_long_of(field: Column | str) -> Column:
+    """Lenient long of an extracted field VARIANT; null only when the field is null (absent)."""
+    f = _c(field)
+    value = F.coalesce(
+        F.try_variant_get(f, "$", "bigint"),
+        F.try_variant_get(f, "$", "double").try_cast("bigint"),
+        F.lit(0).cast("bigint"),
+    )
+    return F.when(f.isNotNull(), value)

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.json import (
-    has_field,
-    json_kind,
-    lenient_double,
-    lenient_long,
-    parse_json_bytes,
+    closes_value,
+    field_variant,
+    first_char,
+    last_char,
+    lenient_double_of,
+    lenient_long_of,
 )
 from eventide.functions.text import utf8_text
 from eventide.functions.time import millis_in_range, millis_to_timestamp
@@ -40,8 +41,29 @@ def missing_reason(key: str) -> str:
     return f"missing_{key}"
 
 
-def _convert(variant: Column, name: str, kind: str) -> Column:
-    return lenient_long(variant, name) if kind == "long" else lenient_double(variant, name)
+def parse_payloads(records: DataFrame, fields: tuple[str, ...] = tuple(n for n, _ in READING_FIELDS)) -> DataFrame:
+    """Add the parsed payload and each field's own VARIANT, each computed once per row.
+
+    Columns added: ``_first`` and ``_last`` (the value's outer characters),
+    ``_v`` (the payload VARIANT, null when not one complete UTF-8 JSON value),
+    ``_object`` (the payload is a JSON object) and ``_f_<name>`` per field
+    (null when the key is absent). Later projections only read these columns,
+    so the payload is parsed once.
+    """
+    configure(records.sparkSession)
+    text = F.col("value").cast("string")
+    staged = records.withColumns({"_first": first_char(text), "_last": last_char(text)})
+    valid = F.call_function("is_valid_utf8", text) & closes_value(F.col("_first"), F.col("_last"))
+    staged = staged.withColumn("_v", F.when(valid, F.try_parse_json(text)))
+    staged = staged.withColumn("_object", F.col("_v").isNotNull() & (F.col("_first") == "{"))
+    return staged.withColumns(
+        {f"_f_{name}": F.when(F.col("_object"), field_variant("_v", name)) for name in fields}
+    )
+
+
+def _convert(name: str, kind: str) -> Column:
+    field = F.col(f"_f_{name}")
+    return lenient_long_of(field) if kind == "long" else lenient_double_of(field)
 
 
 def classify_sensor_records(
@@ -49,38 +71,36 @@ def classify_sensor_records(
 ) -> DataFrame:
     """Every record with its decoded fields and its rejection ``reason`` (null when accepted).
 
-    Columns: the record columns, ``payload`` (UTF-8 text, U+FFFD for invalid
-    bytes), ``reason``, and ``deviceId``, ``temperature``, ``humidity``,
-    ``timestamp`` (filled for accepted records). With ``require_timestamp``
-    the payload needs a ``timestamp`` key inside years 1 to 9999 as epoch
-    milliseconds; without it the payload timestamp is ignored and null.
-    ``keep_payload_timestamp`` adds ``payload_ms``: the payload's timestamp key
-    converted leniently, null when absent, for accepted records.
+    Columns: the record columns (``timestamp`` renamed ``record_time``),
+    ``payload`` (UTF-8 text, U+FFFD for invalid bytes), ``reason``, and
+    ``deviceId``, ``temperature``, ``humidity``, ``timestamp`` (filled for
+    accepted records). With ``require_timestamp`` the payload needs a
+    ``timestamp`` key inside years 1 to 9999 as epoch milliseconds; without it
+    the payload timestamp is ignored and null. ``keep_payload_timestamp`` adds
+    ``payload_ms``: the payload's timestamp key converted leniently, null when
+    absent, for accepted records.
     """
-    configure(records.sparkSession)
     keys = TIMESTAMPED_KEYS if require_timestamp else UNTIMESTAMPED_KEYS
-    parsed = records.withColumn("_v", parse_json_bytes("value"))
-    v = F.col("_v")
-    is_object = json_kind(F.col("value").cast("string")) == "object"
-    converted = {name: _convert(v, name, kind) for name, kind in READING_FIELDS}
+    parsed = parse_payloads(records)
+    converted = parsed.withColumns({f"_c_{name}": _convert(name, kind) for name, kind in READING_FIELDS})
 
-    reason = F.when(F.col("value").isNull(), F.lit(TOMBSTONE)).when(v.isNull(), F.lit(INVALID_JSON))
-    reason = reason.when(~is_object, F.lit(NOT_OBJECT))
+    reason = F.when(F.col("value").isNull(), F.lit(TOMBSTONE)).when(F.col("_v").isNull(), F.lit(INVALID_JSON))
+    reason = reason.when(~F.col("_object"), F.lit(NOT_OBJECT))
     for key in keys:
-        reason = reason.when(~has_field(v, key), F.lit(missing_reason(key)))
+        reason = reason.when(F.col(f"_f_{key}").isNull(), F.lit(missing_reason(key)))
     if require_timestamp:
-        reason = reason.when(~millis_in_range(converted["timestamp"]), F.lit(TIMESTAMP_OUT_OF_RANGE))
+        reason = reason.when(~millis_in_range(F.col("_c_timestamp")), F.lit(TIMESTAMP_OUT_OF_RANGE))
 
-    out = parsed.withColumn("reason", reason).withColumn("payload", utf8_text("value"))
+    out = converted.withColumn("reason", reason).withColumn("payload", utf8_text("value"))
     fields = []
-    for name, kind in READING_FIELDS:
+    for name, _ in READING_FIELDS:
         if name == "timestamp" and not require_timestamp:
             fields.append(F.lit(None).cast("bigint").alias(name))
         else:
-            fields.append(F.when(F.col("reason").isNull(), converted[name]).alias(name))
+            fields.append(F.when(F.col("reason").isNull(), F.col(f"_c_{name}")).alias(name))
     if keep_payload_timestamp:
-        fields.append(F.when(F.col("reason").isNull(), lenient_long(v, "timestamp")).alias("payload_ms"))
-    return out.select(
+        fields.append(F.when(F.col("reason").isNull(), F.col("_c_timestamp")).alias("payload_ms"))
+    row = F.struct(
         *[F.col(c) for c in ("key", "value", "topic", "partition", "offset")],
         F.col("timestamp").alias("record_time"),
         "timestampType",
@@ -88,6 +108,11 @@ def classify_sensor_records(
         "reason",
         *fields,
     )
+    # The classified row leaves through a one-row generator. Filters on its
+    # outputs (such as reason IS NULL) then stay above it instead of being
+    # rewritten into the parse below, which would parse every payload again
+    # inside the predicate.
+    return out.select(F.inline(F.array(row)))
 
 
 def readings(classified: DataFrame) -> DataFrame:
@@ -125,12 +150,10 @@ def coerced_fields(records: DataFrame) -> DataFrame:
     A field is null only when its exact-case key is absent; a present key
     always yields a number.
     """
-    configure(records.sparkSession)
-    v = F.col("_v")
     return (
-        records.withColumn("_v", parse_json_bytes("value"))
-        .where(v.isNotNull() & (json_kind(F.col("value").cast("string")) == "object"))
-        .select("partition", "offset", *[_convert(v, n, k).alias(n) for n, k in READING_FIELDS])
+        parse_payloads(records)
+        .where(F.col("_object"))
+        .select("partition", "offset", *[_convert(n, k).alias(n) for n, k in READING_FIELDS])
     )
 
 

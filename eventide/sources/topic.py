@@ -38,9 +38,22 @@ def as_records(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's parallelism over all cores.
+
+    Decoding JSON is CPU-bound; a small table stored as one or two row groups
+    would otherwise decode on one or two cores. Large inputs already have
+    more splits than cores and pass through unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read captured topic records (Parquet) in batch."""
-    return as_records(spark.read.schema(RECORD_SCHEMA).parquet(path))
+    return spread(as_records(spark.read.schema(RECORD_SCHEMA).parquet(path)))
 
 
 def read_records_stream(
