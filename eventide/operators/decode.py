@@ -71,8 +71,8 @@ def classify_sensor_records(
 ) -> DataFrame:
     """Every record with its decoded fields and its rejection ``reason`` (null when accepted).
 
-    Columns: the record columns (``timestamp`` renamed ``record_time``),
-    ``payload`` (UTF-8 text, U+FFFD for invalid bytes), ``reason``, and
+    Columns: partition, offset, record_time (the record timestamp),
+    ``payload`` (UTF-8 text of rejected records, U+FFFD for invalid bytes), ``reason``, and
     ``deviceId``, ``temperature``, ``humidity``, ``timestamp`` (filled for
     accepted records). With ``require_timestamp`` the payload needs a
     ``timestamp`` key inside years 1 to 9999 as epoch milliseconds; without it
@@ -91,7 +91,8 @@ def classify_sensor_records(
     if require_timestamp:
         reason = reason.when(~millis_in_range(F.col("_c_timestamp")), F.lit(TIMESTAMP_OUT_OF_RANGE))
 
-    out = converted.withColumn("reason", reason).withColumn("payload", utf8_text("value"))
+    out = converted.withColumn("reason", reason)
+    out = out.withColumn("payload", F.when(F.col("reason").isNotNull(), utf8_text("value")))
     fields = []
     for name, _ in READING_FIELDS:
         if name == "timestamp" and not require_timestamp:
@@ -101,9 +102,9 @@ def classify_sensor_records(
     if keep_payload_timestamp:
         fields.append(F.when(F.col("reason").isNull(), F.col("_c_timestamp")).alias("payload_ms"))
     row = F.struct(
-        *[F.col(c) for c in ("key", "value", "topic", "partition", "offset")],
+        "partition",
+        "offset",
         F.col("timestamp").alias("record_time"),
-        "timestampType",
         "payload",
         "reason",
         *fields,

@@ -25,7 +25,7 @@ from eventide.plans.common import (
     ms_to_ts,
     records,
 )
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, stage
 from eventide.sinks.files import write_table
 
 # ---------------------------------------------------------------------------
@@ -47,41 +47,55 @@ def record_time_readings(source: DataFrame, window_ms: int = FILE_JOB_WINDOW_MS)
     return windows.assign_windows(r, "event_ms", window_ms)
 
 
-def topic_job_marked(
+def topic_job_frames(
     source: DataFrame,
     window_ms: int = TOPIC_JOB_WINDOW_MS,
     delay_ms: int = TOPIC_JOB_DELAY_MS,
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
-) -> DataFrame:
-    """Accepted readings with watermark_ms and late, under the topic job's rules.
+) -> tuple[DataFrame, Column]:
+    """(accepted readings with watermark_ms and late, final watermark) of the topic job.
 
-    The watermark is taken over accepted readings only: rejects never move it.
+    Payloads are decoded once into a staged readings table; the watermark is
+    taken over accepted readings only, so rejects never move it.
     """
-    r = payload_time_readings(source, window_ms)
-    r = lateness.with_watermark_ms(r, "event_ms", delay_ms, chunk_offsets=chunk_offsets)
-    return r.withColumn("late", lateness.is_late())
+    r = stage(payload_time_readings(source, window_ms), "topic_job_readings")
+    final = lateness.final_watermark_ms(r, "event_ms", delay_ms)
+    marked = lateness.with_watermark_ms(r, "event_ms", delay_ms, chunk_offsets=chunk_offsets)
+    return marked.withColumn("late", lateness.is_late()), final
 
 
-def file_job_marked(
+def topic_job_marked(source: DataFrame, **kwargs) -> DataFrame:
+    """Accepted readings with watermark_ms and late, under the topic job's rules."""
+    return topic_job_frames(source, **kwargs)[0]
+
+
+def file_job_frames(
     source: DataFrame,
     window_ms: int = FILE_JOB_WINDOW_MS,
     delay_ms: int = FILE_JOB_DELAY_MS,
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
-) -> DataFrame:
-    """Accepted readings with watermark_ms and late, under the file job's rules.
+) -> tuple[DataFrame, Column]:
+    """(accepted readings with watermark_ms and late, final watermark) of the file job.
 
     The watermark is taken over every record before decoding, so tombstones,
     invalid and rejected payloads move it too.
     """
-    classified = decode.classify_sensor_records(source, require_timestamp=False)
-    classified = classified.withColumn("event_ms", F.unix_millis("record_time"))
+    classified = decode.classify_sensor_records(source, require_timestamp=False).withColumn(
+        "event_ms", F.unix_millis("record_time")
+    ).select("partition", "offset", "record_time", "reason", "deviceId", "temperature", "humidity",
+             "timestamp", "event_ms")
+    classified = stage(classified, "file_job_records")
+    final = lateness.final_watermark_ms(classified, "event_ms", delay_ms)
     marked = lateness.with_watermark_ms(classified, "event_ms", delay_ms, chunk_offsets=chunk_offsets)
-    kept_cols = ["partition", "offset", "record_time", "deviceId", "temperature", "humidity", "timestamp",
-                 "event_ms", "watermark_ms"]
-    r = marked.where(F.col("reason").isNull()).select(*kept_cols)
+    r = marked.where(F.col("reason").isNull()).drop("reason")
     r = r.withColumn("event_time", F.col("record_time"))
     r = windows.assign_windows(r, "event_ms", window_ms)
-    return r.withColumn("late", lateness.is_late())
+    return r.withColumn("late", lateness.is_late()), final
+
+
+def file_job_marked(source: DataFrame, **kwargs) -> DataFrame:
+    """Accepted readings with watermark_ms and late, under the file job's rules."""
+    return file_job_frames(source, **kwargs)[0]
 
 
 def topic_job_final_watermark(source: DataFrame, delay_ms: int = TOPIC_JOB_DELAY_MS) -> Column:
@@ -178,16 +192,14 @@ def late_readings_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic-job windows with kept rows, closed or pending at the end of input."""
-    src = records(spark, tables_dir, SENSOR_TOPIC)
-    kept = topic_job_marked(src).where(~F.col("late"))
-    return lateness.window_status(kept, topic_job_final_watermark(src))
+    marked, final = topic_job_frames(records(spark, tables_dir, SENSOR_TOPIC))
+    return lateness.window_status(marked.where(~F.col("late")), final)
 
 
 def closed_windows_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File-job windows with kept rows, closed or pending at the end of input."""
-    src = records(spark, tables_dir, GATEWAY_TOPIC)
-    kept = file_job_marked(src).where(~F.col("late"))
-    return lateness.window_status(kept, file_job_final_watermark(src))
+    marked, final = file_job_frames(records(spark, tables_dir, GATEWAY_TOPIC))
+    return lateness.window_status(marked.where(~F.col("late")), final)
 
 
 def lateness_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.format import summary_text_line
 from eventide.operators import lateness, windows
 from eventide.plans.common import GATEWAY_TOPIC, records
-from eventide.plans.event_time import file_job_final_watermark, file_job_marked, record_time_readings
+from eventide.plans.event_time import file_job_frames, record_time_readings
 from eventide.session import new_run_dir
 from eventide.sinks.files import read_hourly_text, write_hourly_text
 
@@ -23,8 +23,8 @@ FILE_SUMMARY_COLUMNS = ["deviceId", "window_start", "window_end", "count", "temp
 
 def written_summaries(source: DataFrame) -> DataFrame:
     """Closed 20 s windows of kept readings, with their text line."""
-    kept = file_job_marked(source).where(~F.col("late"))
-    closed = lateness.closed_only(windows.summarize(kept, with_means=False), file_job_final_watermark(source))
+    marked, final = file_job_frames(source)
+    closed = lateness.closed_only(windows.summarize(marked.where(~F.col("late")), with_means=False), final)
     return closed.select(*FILE_SUMMARY_COLUMNS, summary_text_line().alias("line"))
 
 

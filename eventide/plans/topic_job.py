@@ -17,7 +17,7 @@ from eventide.operators import lateness, windows
 from eventide.operators.records import deduplicate
 from eventide.operators.watermark import DEFAULT_CHUNK_OFFSETS
 from eventide.plans.common import SENSOR_TOPIC, TOPIC_JOB_WINDOW_MS, records
-from eventide.plans.event_time import payload_time_readings, topic_job_final_watermark, topic_job_marked
+from eventide.plans.event_time import payload_time_readings, topic_job_frames
 from eventide.sinks.console import print_lines
 from eventide.sinks.topic import DEFAULT_OUTPUT_TOPIC, topic_records, write_kafka
 
@@ -29,8 +29,8 @@ SUMMARY_COLUMNS = [
 
 def emitted_summaries(source: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
     """Summaries the topic job emits: closed windows of kept readings, with their message."""
-    kept = topic_job_marked(source, chunk_offsets=chunk_offsets).where(~F.col("late"))
-    closed = lateness.closed_only(windows.summarize(kept), topic_job_final_watermark(source))
+    marked, final = topic_job_frames(source, chunk_offsets=chunk_offsets)
+    closed = lateness.closed_only(windows.summarize(marked.where(~F.col("late"))), final)
     return closed.select(*SUMMARY_COLUMNS, summary_json_message().alias("message"))
 
 

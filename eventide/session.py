@@ -55,3 +55,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one table of a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stage(df, job: str):
+    """Write ``df`` as a table in a fresh folder of the durable root and read it back.
+
+    Used where several parts of one plan need the same expensive rows: they
+    read the compact written table instead of recomputing it, and lineage is
+    cut at a point that survives executor loss.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
