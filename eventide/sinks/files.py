@@ -24,26 +24,26 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_hourly_text(df: DataFrame, path: str, line: str = "line", bucket: str | None = None) -> str:
-    """Write one line per row into ``path/bucket=<yyyy-MM-dd--HH>/``; returns the bucket.
+    """Write one line per row into ``path/<yyyy-MM-dd--HH>/``, the writing hour; returns that folder name.
 
     Files are committed when the write job commits, so readers never see a
     partial file.
     """
     bucket = bucket or hour_bucket()
-    (
-        df.select(F.col(line).alias("line"), F.lit(bucket).alias("bucket"))
-        .write.mode("append")
-        .partitionBy("bucket")
-        .text(path)
-    )
+    df.select(F.col(line).alias("value")).write.mode("append").text(f"{path}/{bucket}")
     return bucket
 
 
 def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of all committed files below ``path`` with the hour folder they sit in."""
+    """Lines of all committed files below ``path`` with the hour folder they sit in.
+
+    Folders and files whose names start with '_' or '.' (uncommitted output)
+    are skipped.
+    """
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r".*/(\d{4}-\d{2}-\d{2}--\d{2})/", 1)
     return (
-        spark.read.option("recursiveFileLookup", "false")
-        .schema("value string, bucket string")
+        spark.read.option("recursiveFileLookup", "true")
+        .schema("value string")
         .text(path)
-        .select(F.col("value").alias("line"), F.col("bucket").cast("string"))
+        .select(F.col("value").alias("line"), folder.alias("bucket"))
     )

@@ -34,7 +34,7 @@ from eventide.plans.common import (
 )
 from eventide.session import configure
 from eventide.sinks.console import print_lines
-from eventide.sinks.files import hour_bucket
+from eventide.sinks.files import hour_bucket, read_hourly_text
 from eventide.sinks.topic import DEFAULT_OUTPUT_TOPIC, topic_records
 from eventide.streaming import state
 
@@ -171,8 +171,8 @@ def _emit(spark: SparkSession, closed: DataFrame, batch_id: int, run_dir: str, j
             bucket = state.read_or_create(
                 spark, f"{run_dir}/state/buckets/v={int(batch_id)}", "bucket string", (hour_bucket(),)
             )[0]
-            lines = summaries.select("line", F.lit(bucket).alias("bucket"), "batch")
-            _replace_step(lines.write, "bucket", "batch").text(f"{run_dir}/lines")
+            # The step's own folder inside its pinned hour folder; a replay rewrites it.
+            summaries.select("line").write.mode("overwrite").text(f"{run_dir}/lines/{bucket}/step-{int(batch_id)}")
         if job.console and job.keep_lists:
             print_lines(summaries, "line")
     finally:
@@ -213,6 +213,4 @@ def read_summaries(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, run_dir: str) -> DataFrame:
     """Lines in the committed hourly files of a file stream, with their hour folder."""
-    return spark.read.schema("value string, bucket string, batch int").text(f"{run_dir}/lines").select(
-        F.col("value").alias("line"), "bucket"
-    )
+    return read_hourly_text(spark, f"{run_dir}/lines")
