@@ -16,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,14 +165,18 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     and only the links that hold them together are returned.
     """
     plan = search_plan(prints, distance)
-    owners = written(prints.select("print", F.inline(F.array(*[F.struct(
-        F.lit(g).alias("g"), F.col("print").bitwiseAND(F.lit(mask)).alias("value"))
-        for g, (mask, _) in enumerate(plan)]))), "fingerprint-owners")
-    probes = owners.unionByName(prints.select("print", F.inline(F.flatten(F.array(*[
-        F.transform(F.array(*map(F.lit, flips[1:])), lambda flip, g=g, mask=mask: F.struct(
-            F.lit(g).alias("g"), F.col("print").bitwiseAND(F.lit(mask)).bitwiseXOR(flip).alias("value")))
-        for g, (mask, flips) in enumerate(plan) if len(flips) > 1]))))) if any(
-        len(flips) > 1 for _, flips in plan) else owners
+
+    def near_values(g: int, mask: int, flips: list[int]) -> Column:
+        own = F.col("print").bitwiseAND(F.lit(mask))
+        return F.transform(F.array(*map(F.lit, flips)), lambda flip: F.struct(
+            F.lit(g).alias("g"), own.bitwiseXOR(flip).alias("value")))
+
+    def entries(of) -> DataFrame:
+        lists = [near_values(g, mask, of(flips)) for g, (mask, flips) in enumerate(plan)]
+        return prints.select("print", F.inline(F.flatten(F.array(*lists))))
+
+    owners = written(entries(lambda flips: flips[:1]), "fingerprint-owners")  # the first changes nothing
+    probes = entries(lambda flips: flips)
     crowds = written(owners.groupBy("g", "value").count().where(F.col("count") > CROWD).drop("count"), "crowds")
     close = F.expr(f"bit_count(a ^ b) <= {distance}")
     sparse = owners.join(crowds, ["g", "value"], "left_anti").withColumnRenamed("print", "b")
