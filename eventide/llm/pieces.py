@@ -23,11 +23,11 @@ from eventide.session import table_path
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD = 24
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1000
 # The first bits of all keys, which rule out most substrings before the search.
 FILTER_SHIFT = 42
 # Characters of words whose ids a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 3_000_000
+REMEMBERED_CHARS = 2_000_000
 
 
 def code_points(text: str) -> np.ndarray:
@@ -182,13 +182,19 @@ class PieceModel:
             found[row] = np.array(parts, "<i4").tobytes()
         return found
 
-    def parts(self, word: str) -> list[str]:
-        """Cut a long word where no piece spans the cut."""
-        if len(word) <= LONG_WORD:
-            return [word]
-        chars = code_points(word).astype("i8")
-        cuts = np.flatnonzero(~np.isin(chars[:-1] << 32 | chars[1:], self.neighbours)) + 1
-        return [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
+    def long_ways(self, words: list[str]) -> list[bytes]:
+        """``best_ways`` for long words, which are cut where no piece spans the cut."""
+        found = []
+        for word in words:
+            chars = code_points(word).astype("i8")
+            cuts = np.flatnonzero(~np.isin(chars[:-1] << 32 | chars[1:], self.neighbours)) + 1
+            parts = [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
+            by_length: dict[int, list[str]] = {}
+            for part in dict.fromkeys(parts):
+                by_length.setdefault(len(part), []).append(part)
+            ids = {p: i for same in by_length.values() for p, i in zip(same, self.best_ways(same))}
+            found.append(b"".join(map(ids.__getitem__, parts)))
+        return found
 
     def spaces(self, count: int) -> bytes:
         """Ids of a run of spaces, which BPE merges from the left after everything else."""
@@ -204,14 +210,13 @@ class PieceModel:
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
         if self.known_chars > REMEMBERED_CHARS:
             self.known, self.known_chars = {}, 0
-        fresh = {w for words in split for w in words}.difference(self.known)
-        cut = {w: self.parts(SPACE + w) for w in fresh}
         by_length: dict[int, list[str]] = {}
-        for part in {p for parts in cut.values() for p in parts}:
-            by_length.setdefault(len(part), []).append(part)
-        found = {w: ids for same in by_length.values() for w, ids in zip(same, self.best_ways(same))}
-        self.known.update((w, b"".join(map(found.__getitem__, parts))) for w, parts in cut.items())
-        self.known_chars += sum(map(len, fresh))
+        for word in {w for words in split for w in words}.difference(self.known):
+            by_length.setdefault(len(word), []).append(word)
+        for length, words in by_length.items():
+            ways = self.long_ways if length > LONG_WORD else self.best_ways
+            self.known.update(zip(words, ways([SPACE + w for w in words])))
+            self.known_chars += length * len(words)
         return [self.joined(words) if "" in words else b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def joined(self, words: list[str]) -> bytes:
@@ -246,7 +251,8 @@ def encoded(text: Column, model_file: str) -> Column:
             ids += piece_model(model_file).encode([t or "" for t in texts[at:at + TEXTS_AT_ONCE]])
         return pd.Series([None if t is None else np.frombuffer(i, "<i4") for t, i in zip(texts, ids)], dtype=object)
 
-    return F.pandas_udf(encode, T.ArrayType(T.IntegerType()))(text)
+    # Else Spark encodes the text again for each use of its ids.
+    return F.pandas_udf(encode, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
 
 
 def decoded(ids: Column, model_file: str) -> Column:
