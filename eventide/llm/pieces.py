@@ -10,10 +10,12 @@ ends with just these two; exactly one way through a word passes this test.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,16 +245,30 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def encoded(text: Column, model_file: str) -> Column:
-    """Piece ids of a text as an array; a null text stays null, an empty one has none."""
-    def encode(texts: pd.Series) -> pd.Series:
-        ids = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            ids += piece_model(model_file).encode([t or "" for t in texts[at:at + TEXTS_AT_ONCE]])
-        return pd.Series([None if t is None else np.frombuffer(i, "<i4") for t, i in zip(texts, ids)], dtype=object)
-
-    # Else Spark encodes the text again for each use of its ids.
-    return F.pandas_udf(encode, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
+def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, the text's ``piece_ids``, and ``round_trip``: whether decoding them gives the text back.
+
+    A null text has null ids and an empty text none; both count as given back. Texts with
+    the character that stands for a space, U+2581, come back with spaces. Rows that share
+    an id are encoded one by one, and an empty table gives no rows.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                texts = some.column(1).to_pylist()
+                ids = model.encode([t or "" for t in texts])
+                flat = np.frombuffer(b"".join(ids), "<i4")
+                ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=some.column(1).is_null())
+                back = [not t or model.decode(np.frombuffer(i, "<i4")) == t for t, i in zip(texts, ids)]
+                yield pa.RecordBatch.from_arrays([some.column(0), lists, pa.array(back)],
+                                                 ["doc_id", "piece_ids", "round_trip"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string")).mapInArrow(
+        encode, f"doc_id {kind}, piece_ids array<int>, round_trip boolean")
 
 
 def decoded(ids: Column, model_file: str) -> Column:
@@ -264,10 +280,7 @@ def decoded(ids: Column, model_file: str) -> Column:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text back."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    ids = docs.withColumn("piece_ids", encoded(F.col("text"), model))
-    return ids.withColumn("back", decoded(F.col("piece_ids"), model)).select(
-        "doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
-        F.col("back").eqNullSafe(F.col("text")).alias("round_trip"))
+    """Piece ids of every document."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    found = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids", "round_trip")

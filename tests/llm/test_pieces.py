@@ -34,6 +34,8 @@ def test_decoding_gives_the_text_back(model):
 
 def test_columns_keep_null_and_empty(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "two words")], "id int, text string")
-    ids = rows.withColumn("ids", pieces.encoded(rows.text, MODEL))
-    back = {r.id: (r.ids, r.back) for r in ids.withColumn("back", pieces.decoded(ids.ids, MODEL)).collect()}
-    assert back[1] == (None, None) and back[2] == ([], "") and back[3][1] == "two words"
+    ids = pieces.encode_texts(rows, MODEL, "id")
+    back = {r.doc_id: r for r in ids.withColumn("back", pieces.decoded(ids.piece_ids, MODEL)).collect()}
+    assert (back[1].piece_ids, back[1].back) == (None, None) and (back[2].piece_ids, back[2].back) == ([], "")
+    assert back[3].back == "two words" and all(r.round_trip for r in back.values())
+    assert pieces.encode_texts(rows.limit(0), MODEL, "id").count() == 0
