@@ -82,13 +82,15 @@ class CrossParser:
         """Next state for each state and symbol, times the number of symbols.
 
         Where a phrase cannot go on, it holds the state that the next phrase reaches
-        with the symbol, as a negative number. The last symbol is for unseen letters.
+        with the symbol, as a negative number. The last symbol is for unseen letters,
+        the last state for a phrase that has ended: every symbol starts the next one.
         """
         width = len(self.alphabet) + 1
-        table = np.full((len(steps), width), -1, "i4")
+        table = np.full((len(steps) + 1, width), -1, "i4")
         for state, step in enumerate(steps):
             table[state, list(step)] = [to * width for to in step.values()]
-        return np.where(table >= 0, table, -1 - np.maximum(table[0], 0)).astype("i4").ravel()
+        first = np.where(table[0] >= 0, table[0], len(steps) * width)
+        return np.where(table >= 0, table, -1 - first).astype("i4").ravel()
 
     def phrases(self, pieces: list[np.ndarray]) -> np.ndarray:
         """Number of phrases of each piece of text (rows, from ``letter_runs``) in each language (columns).
@@ -106,7 +108,8 @@ class CrossParser:
         columns = np.maximum(columns, 0)
         owner, counts = np.repeat(np.arange(len(pieces)), stretches), []
         for table in self.tables:
-            state, cuts = np.zeros(len(owner), "i4"), there[0].astype("i4")
+            ended = len(table) - len(self.alphabet) - 1
+            state, cuts = np.full(len(owner), ended, "i4"), np.zeros(len(owner), "i4")
             for symbol, real in zip(columns, there):
                 state = table[state + symbol]
                 cuts += (state < 0) & real
