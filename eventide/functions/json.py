@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Characters JSON allows around tokens.
 JSON_WHITESPACE = " \t\r\n"
+PLAIN_NUMBER = r"^\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*$"
 
 
 def _c(col: Column | str) -> Column:
@@ -30,14 +31,6 @@ def first_char(text: Column | str) -> Column:
     return F.when(head != "", head).otherwise(F.substring(F.call_function("ltrim", ws, t), 1, 1))
 
 
-def last_char(text: Column | str) -> Column:
-    """Last character of ``text`` before trailing JSON whitespace ('' when there is none)."""
-    t = _c(text)
-    ws = F.lit(JSON_WHITESPACE)
-    tail = F.substring(F.call_function("rtrim", ws, F.substring(t, -64, 64)), -1, 1)
-    return F.when(tail != "", tail).otherwise(F.substring(F.call_function("rtrim", ws, t), -1, 1))
-
-
 def kind_of_first(first: Column) -> Column:
     """Kind of a JSON value from its first character."""
     return (
@@ -50,38 +43,32 @@ def kind_of_first(first: Column) -> Column:
     )
 
 
-def closes_value(first: Column, last: Column) -> Column:
-    """True when the last character closes the value the first one opens.
-
-    ``try_parse_json`` stops after the first complete value, so text carrying
-    anything but whitespace after it is caught by this check.
-    """
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .when(first.isin("t", "f"), last == "e")
-        .when(first == "n", last == "l")
-        .otherwise(last.rlike("^[0-9]$"))
-    )
-
-
 def json_kind(text: Column | str) -> Column:
     """Kind of the top-level JSON value of ``text``; only meaningful for text that parses."""
     return kind_of_first(first_char(text))
 
 
-def parse_json_text(text: Column | str) -> Column:
-    """Parse UTF-8 text into a VARIANT, or null when it is not one complete JSON value."""
+def parse_sealed(text: Column | str) -> Column:
+    """Parse text as the first element of a list that ends with the text's own hash.
+
+    The parser ignores what follows the first complete value, so the hash is
+    only found behind text that is exactly one JSON value: see :func:`sealed_value`.
+    """
     t = _c(text)
-    return F.when(closes_value(first_char(t), last_char(t)), F.try_parse_json(t))
+    return F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), F.sha2(t, 256), F.lit('"]')))
+
+
+def sealed_value(sealed: Column | str, text: Column | str) -> Column:
+    """The VARIANT of ``text`` from :func:`parse_sealed`, or null when it is not one complete JSON value."""
+    s = _c(sealed)
+    whole = F.try_variant_get(s, "$[1]", "string") == F.sha2(_c(text), 256)
+    return F.when(whole, F.try_variant_get(s, "$[0]", "variant"))
 
 
 def parse_json_bytes(value: Column | str) -> Column:
     """Parse a binary payload; invalid UTF-8 counts as invalid JSON."""
-    v = _c(value)
-    text = v.cast("string")
-    return F.when(F.call_function("is_valid_utf8", text), parse_json_text(text))
+    text = _c(value).cast("string")
+    return F.when(F.call_function("is_valid_utf8", text), sealed_value(parse_sealed(text), text))
 
 
 def top_level_type(variant: Column | str, text: Column | str) -> Column:
@@ -93,35 +80,6 @@ def _path(name: str) -> str:
     return "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
 
 
-def has_field(variant: Column | str, name: str) -> Column:
-    """True when the object holds the exact-case key ``name`` (whatever its value)."""
-    return F.try_variant_get(_c(variant), _path(name), "variant").isNotNull()
-
-
-def lenient_double(variant: Column | str, name: str) -> Column:
-    """The field as a double under the lenient rules; null only when the key is absent."""
-    v = _c(variant)
-    value = F.coalesce(F.try_variant_get(v, _path(name), "double"), F.lit(0.0))
-    return F.when(has_field(v, name), value)
-
-
-def lenient_long(variant: Column | str, name: str) -> Column:
-    """The field as a long under the lenient rules; null only when the key is absent.
-
-    Integers and integral strings read directly; fractions and fractional
-    strings go through double and truncate toward zero; anything outside the
-    64-bit range becomes 0.
-    """
-    v = _c(variant)
-    p = _path(name)
-    value = F.coalesce(
-        F.try_variant_get(v, p, "bigint"),
-        F.try_variant_get(v, p, "double").try_cast("bigint"),
-        F.lit(0).cast("bigint"),
-    )
-    return F.when(has_field(v, name), value)
-
-
 def field_variant(variant: Column | str, name: str) -> Column:
     """The exact-case field ``name`` of an object as its own VARIANT; null when absent."""
     return F.try_variant_get(_c(variant), _path(name), "variant")
@@ -130,15 +88,20 @@ def field_variant(variant: Column | str, name: str) -> Column:
 def lenient_double_of(field: Column | str) -> Column:
     """Lenient double of an extracted field VARIANT; null only when the field is null (absent)."""
     f = _c(field)
-    return F.when(f.isNotNull(), F.coalesce(F.try_variant_get(f, "$", "double"), F.lit(0.0)))
+    return F.when(f.isNotNull(), F.coalesce(F.when(reads_as_number(f), F.try_variant_get(f, "$", "double")), F.lit(0.0)))
 
 
 def lenient_long_of(field: Column | str) -> Column:
-    """Lenient long of an extracted field VARIANT; null only when the field is null (absent)."""
+    """Lenient long of an extracted field VARIANT; null only when the field is null (absent).
+
+    Values go through an exact decimal, so the limits of the 64-bit range hold to the last digit.
+    """
     f = _c(field)
-    value = F.coalesce(
-        F.try_variant_get(f, "$", "bigint"),
-        F.try_variant_get(f, "$", "double").try_cast("bigint"),
-        F.lit(0).cast("bigint"),
-    )
-    return F.when(f.isNotNull(), value)
+    exact = F.try_variant_get(f, "$", "decimal(38,18)").try_cast("bigint")
+    return F.when(f.isNotNull(), F.coalesce(F.when(reads_as_number(f), exact), F.lit(0).cast("bigint")))
+
+
+def reads_as_number(field: Column) -> Column:
+    """True for numbers, booleans and strings that hold a plain number."""
+    text = F.try_variant_get(field, "$", "string")
+    return text.rlike(PLAIN_NUMBER) | F.call_function("schema_of_variant", field).isin("BOOLEAN")

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.json import (
-    closes_value,
     field_variant,
     first_char,
-    last_char,
     lenient_double_of,
     lenient_long_of,
+    parse_sealed,
+    sealed_value,
 )
 from eventide.functions.text import utf8_text
 from eventide.functions.time import millis_in_range, millis_to_timestamp
@@ -44,7 +44,7 @@ def missing_reason(key: str) -> str:
 def parse_payloads(records: DataFrame, fields: tuple[str, ...] = tuple(n for n, _ in READING_FIELDS)) -> DataFrame:
     """Add the parsed payload and each field's own VARIANT, each computed once per row.
 
-    Columns added: ``_first`` and ``_last`` (the value's outer characters),
+    Columns added: ``_first`` (the value's first character), ``_sealed``,
     ``_v`` (the payload VARIANT, null when not one complete UTF-8 JSON value),
     ``_object`` (the payload is a JSON object) and ``_f_<name>`` per field
     (null when the key is absent). Later projections only read these columns,
@@ -52,9 +52,9 @@ def parse_payloads(records: DataFrame, fields: tuple[str, ...] = tuple(n for n,
     """
     configure(records.sparkSession)
     text = F.col("value").cast("string")
-    staged = records.withColumns({"_first": first_char(text), "_last": last_char(text)})
-    valid = F.call_function("is_valid_utf8", text) & closes_value(F.col("_first"), F.col("_last"))
-    staged = staged.withColumn("_v", F.when(valid, F.try_parse_json(text)))
+    staged = records.withColumns({"_first": first_char(text), "_sealed": F.when(
+        F.call_function("is_valid_utf8", text), parse_sealed(text))})
+    staged = staged.withColumn("_v", sealed_value("_sealed", text))
     staged = staged.withColumn("_object", F.col("_v").isNotNull() & (F.col("_first") == "{"))
     return staged.withColumns(
         {f"_f_{name}": F.when(F.col("_object"), field_variant("_v", name)) for name in fields}

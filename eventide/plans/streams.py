@@ -7,11 +7,13 @@ a fresh folder of the durable root, and returns what the job wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC
 from eventide.session import configure, new_run_dir, table_path
-from eventide.sources.topic import read_records_stream
+from eventide.sources.topic import read_records, read_records_stream
 from eventide.streaming import sensor_windows, words
 
 SUMMARY_COLUMNS = [
@@ -27,6 +29,8 @@ def run_sensor_stream(
     """Run a sensor stream over ``source`` to the end of its input; returns the run folder."""
     configure(spark)
     run_dir = run_dir or new_run_dir(spark, "sensor_stream")
+    if not job.partitions:
+        job = replace(job, partitions=sensor_windows.watermark_partitions(read_records(spark, source), job))
     query = sensor_windows.start(read_records_stream(spark, source, max_files_per_trigger), run_dir, job)
     query.awaitTermination()
     return run_dir

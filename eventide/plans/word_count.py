@@ -39,5 +39,5 @@ def run_word_count(spark: SparkSession, source: DataFrame, console: bool = True)
     """Run the batch word count and print each result line."""
     result = words.running_counts(source)
     if console:
-        print_lines(result.orderBy("partition", "offset", "count"), "line")
+        print_lines(result.orderBy("partition", "offset", "position"), "line")
     return result

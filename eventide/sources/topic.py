@@ -38,22 +38,9 @@ def as_records(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session's parallelism over all cores.
-
-    Decoding JSON is CPU-bound; a small table stored as one or two row groups
-    would otherwise decode on one or two cores. Large inputs already have
-    more splits than cores and pass through unchanged, without a shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read captured topic records (Parquet) in batch."""
-    return spread(as_records(spark.read.schema(RECORD_SCHEMA).parquet(path)))
+    return as_records(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def read_records_stream(
@@ -68,10 +55,10 @@ def read_records_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
-        # A single file is read through a glob rooted at its folder.
+        # A single file is read through a glob that matches only its own name.
         folder = path.rstrip("/").rsplit("/", 1)[0]
         reader = reader.option("basePath", folder)
-        path = path.rstrip("/") + "*"
+        path = path.rstrip("/")[:-1] + "[t]"
     return as_records(reader.parquet(path))
 
 
@@ -81,12 +68,14 @@ def kafka_options(
     group_id: str | None = None,
     consumer_settings: Mapping[str, str] | None = None,
     starting_offsets: str = "latest",
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source.
 
     Consumer settings are passed through with the ``kafka.`` prefix. The group
     id names the consumer group; Spark tracks its own offsets in the query
-    checkpoint and starts from ``starting_offsets`` on a first run.
+    checkpoint and starts from ``starting_offsets`` on a first run. A query stops
+    when the broker has lost records it has not read, unless told otherwise.
     """
     if not topic:
         raise ValueError("an input topic is required")
@@ -94,7 +83,7 @@ def kafka_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id:
         opts["kafka.group.id"] = group_id

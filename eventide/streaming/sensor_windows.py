@@ -56,7 +56,9 @@ class WindowJob:
     ``payload_time``: event time from the payload timestamp, watermark after
     decoding; otherwise event time from the record, watermark over every
     record. ``keep_lists``: keep each open window's rows (summaries with
-    lists) or only counts and sums (constant state per window).
+    lists) or only counts and sums (constant state per window). ``partitions``:
+    topic partitions that must have set a watermark before any window closes, so
+    that one which starts late cannot add rows to a window already emitted.
     """
 
     window_ms: int
@@ -67,6 +69,7 @@ class WindowJob:
     bootstrap_servers: str | None = None
     console: bool = False
     hourly_lines: bool = False
+    partitions: frozenset[int] = frozenset()
 
 
 TOPIC_JOB = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, payload_time=True)
@@ -102,6 +105,12 @@ def _marked(batch: DataFrame, base: DataFrame, job: WindowJob) -> tuple[DataFram
     return kept, maxima
 
 
+def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
+    """Partitions of captured records that set a watermark under the job's rules; one number for each."""
+    rows = decode.timestamped_readings(records) if job.payload_time else records
+    return frozenset(r.partition for r in rows.select("partition").distinct().collect())
+
+
 def window_step(batch: DataFrame, batch_id: int, run_dir: str, job: WindowJob) -> None:
     """One micro-batch of a sensor stream: update state, emit closed windows."""
     spark = batch.sparkSession
@@ -118,8 +127,9 @@ def window_step(batch: DataFrame, batch_id: int, run_dir: str, job: WindowJob) -
         )
         state.write_version(parts, state_dir, "partitions", batch_id)
         parts = state.read_version(spark, state_dir, "partitions", batch_id, PARTITIONS_SCHEMA)
-        low = parts.agg(F.min("base_max")).first()[0]
-        watermark = None if low is None else low - job.delay_ms
+        reached = {r.partition: r.base_max for r in parts.collect()}
+        complete = reached and job.partitions <= reached.keys()
+        watermark = min(reached.values()) - job.delay_ms if complete else None
 
         if job.keep_lists:
             prev_open = state.read_version(spark, state_dir, "windows", batch_id - 1, ROWS_SCHEMA)
@@ -159,6 +169,9 @@ def _emit(spark: SparkSession, closed: DataFrame, batch_id: int, run_dir: str, j
         summaries = summaries.withColumn("line", summary_text_line())
     summaries = summaries.withColumn("batch", F.lit(int(batch_id))).persist()
     try:
+        if batch_id == 0:
+            # Keeps the columns known while no window has closed.
+            summaries.limit(0).write.mode("overwrite").parquet(f"{run_dir}/no_summaries")
         _replace_step(summaries.write, "batch").parquet(f"{run_dir}/summaries")
         if job.output_topic and job.keep_lists and job.payload_time:
             records = topic_records(summaries, job.output_topic)
@@ -208,7 +221,8 @@ def start(
 
 def read_summaries(spark: SparkSession, run_dir: str) -> DataFrame:
     """Every summary the stream emitted, over all its steps and restarts."""
-    return spark.read.parquet(f"{run_dir}/summaries")
+    schema = spark.read.parquet(f"{run_dir}/no_summaries").schema
+    return spark.read.schema(schema).parquet(f"{run_dir}/summaries")
 
 
 def read_lines(spark: SparkSession, run_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Streaming word count: running totals per token, and current totals per word.
 
-Per-token running totals need each word's count so far, so they run as a
-stateful pandas function keyed by word: Spark keeps the count in the
-checkpointed state store, and each step continues it. Within a step a word's
-tokens are put in processing order (partition, offset, copy, position); copies
-of a record are told apart by their order among equal rows.
+Per-token running totals need each word's count so far. Each step counts its
+own tokens as the batch job does, in chunks of offsets so that a frequent word
+spreads over many tasks, and adds the word's total from earlier steps.
 
 Current totals are Spark's own streaming aggregation in update mode; a sink
 writes each step's changed totals, either as an append log or merged into a
@@ -13,66 +11,37 @@ totals table by word.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.format import word_count_line
-from eventide.operators.words import tokens
+from eventide.operators.words import running_counts, tokens, totals
 from eventide.streaming import state
 
-# The stateful function is shipped to Python workers by value, so workers need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RUNNING_SCHEMA = "partition int, offset bigint, position int, word string, count bigint"
 TOTALS_SCHEMA = "word string, count bigint"
 
 
-def _continue_counts(key: tuple, batches: Iterator[pd.DataFrame], group_state: GroupState) -> Iterator[pd.DataFrame]:
-    total = group_state.get[0] if group_state.exists else 0
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["partition", "offset", "position"], kind="mergesort")
-    frame["copy"] = frame.groupby(["partition", "offset", "position"]).cumcount()
-    frame = frame.sort_values(["partition", "offset", "copy", "position"], kind="mergesort")
-    counts = total + pd.RangeIndex(1, len(frame) + 1).to_numpy()
-    group_state.update((int(counts[-1]),))
-    yield pd.DataFrame(
-        {
-            "partition": frame["partition"].to_numpy(),
-            "offset": frame["offset"].to_numpy(),
-            "position": frame["position"].to_numpy(),
-            "word": [key[0]] * len(frame),
-            "count": counts,
-        }
-    )
-
-
-def running_counts_stream(records_stream: DataFrame) -> DataFrame:
-    """Per-token running totals of a text-record stream, one output row per token."""
-    toks = tokens(records_stream).withColumnRenamed("token", "word")
-    return toks.groupBy("word").applyInPandasWithState(
-        _continue_counts, RUNNING_SCHEMA, "count bigint", "append", GroupStateTimeout.NoTimeout
-    )
+def _continue_running(run_dir: str):
+    def step(records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        before = state.read_version(spark, f"{run_dir}/state", "words", batch_id - 1, TOTALS_SCHEMA)
+        so_far = before.withColumnRenamed("count", "so_far")
+        counted = running_counts(records).join(so_far, "word", "left").withColumn(
+            "count", F.col("count") + F.coalesce("so_far", F.lit(0)))
+        rows = counted.select("partition", "offset", "position", "word", "count",
+                              word_count_line("word", "count").alias("line"))
+        state.write_version(rows, run_dir, "running", batch_id)
+        grown = before.unionByName(totals(records)).groupBy("word").agg(F.sum("count").alias("count"))
+        state.write_version(grown, f"{run_dir}/state", "words", batch_id)
+    return step
 
 
-def start_running_counts(stream: DataFrame, run_dir: str, available_now: bool = True, console: bool = False):
-    """Run the per-token stream, appending its rows (with their text line) under ``run_dir``."""
-    out = running_counts_stream(stream).withColumn("line", word_count_line("word", "count"))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", f"{run_dir}/running")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
-    )
+def start_running_counts(stream: DataFrame, run_dir: str, available_now: bool = True):
+    """Run the per-token stream, writing each step's rows (with their text line) under ``run_dir``."""
+    writer = stream.writeStream.foreachBatch(_continue_running(run_dir)).option(
+        "checkpointLocation", f"{run_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    return query
+    return writer.start()
 
 
 def totals_stream(records_stream: DataFrame) -> DataFrame:
@@ -117,7 +86,7 @@ def start_totals(stream: DataFrame, run_dir: str, upsert: bool = False, availabl
 
 
 def read_running(spark: SparkSession, run_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{run_dir}/running")
+    return spark.read.parquet(f"{run_dir}/running").drop("v")
 
 
 def read_latest_totals(spark: SparkSession, run_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from eventide.operators import decode, lateness, windows, words
 from eventide.operators.watermark import preceding_max
 from eventide.plans.event_time import file_job_final_watermark, file_job_marked, topic_job_final_watermark, topic_job_marked
 from eventide.plans.topic_job import emitted_summaries
+from eventide.sources import topic
 from eventide.sources.topic import RECORD_SCHEMA
 from tests import brute
 
@@ -171,3 +172,37 @@ def test_double_text_form(spark):
     values = [20.0, 1e7, 1e-4, -127.0, -273.15, 0.001, 9999999.0, 0.30000000000000004, 5e-5, 2.5e10, -0.0]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert [r[0] for r in df.select(F.col("x").cast("string")).collect()] == [brute.java_double(v) for v in values]
+
+
+def test_text_after_a_json_value_is_invalid(spark):
+    values = ['{"deviceId":1}{"deviceId":2}', '{"deviceId":1}}', '{"deviceId":1} x }', "1 2", "1,2", "", ' {"a":1} ', '"a"', "null"]
+    rows = records(spark, [(0, i, BASE_MS, v) for i, v in enumerate(values)])
+    kinds = [r.value_type for r in topic.json_messages(rows).orderBy("offset").collect()]
+    assert kinds == [None] * 6 + ["object", "string", "null"]
+    assert decode.coerced_fields(rows).count() == 1
+
+
+@pytest.mark.parametrize("number, as_long, as_double", [
+    ("9223372036854775807", 9223372036854775807, 9.223372036854775807e18), ("9223372036854775808", 0, 9.223372036854775808e18),
+    ("-9223372036854775809", 0, -9.223372036854775809e18), ("2.9999999", 2, 2.9999999), ("-2.5", -2, -2.5),
+    ('"NaN"', 0, 0.0), ('"Infinity"', 0, 0.0), ('"12d"', 0, 0.0), ('"1e2"', 100, 100.0), ('"7"', 7, 7.0), ("true", 1, 1.0),
+    ("null", 0, 0.0), ("[1]", 0, 0.0)])
+def test_lenient_numbers_are_exact(spark, number, as_long, as_double):
+    rows = records(spark, [(0, 0, BASE_MS, f'{{"deviceId":{number},"temperature":{number}}}')])
+    got = decode.coerced_fields(rows).first()
+    assert (got.deviceId, got.temperature, got.humidity) == (as_long, as_double, None)
+
+
+def test_partitions_that_start_late_leave_emitted_windows_alone(spark, tmp_path):
+    from dataclasses import replace
+
+    from eventide.streaming import sensor_windows
+
+    job = replace(sensor_windows.TOPIC_JOB, partitions=frozenset({0, 1}))
+    first = records(spark, [(0, i, BASE_MS, reading(1, BASE_MS + 6000 * i, 1.0, 2.0)) for i in range(6)])
+    sensor_windows.window_step(first, 0, str(tmp_path), job)
+    assert sensor_windows.read_summaries(spark, str(tmp_path)).count() == 0
+    late = records(spark, [(1, 0, BASE_MS, reading(1, BASE_MS, 9.0, 2.0)), (1, 1, BASE_MS, reading(1, BASE_MS + 40000, 9.0, 2.0))])
+    sensor_windows.window_step(late, 1, str(tmp_path), job)
+    got = {r.window_start: sorted(r.temperatureList) for r in sensor_windows.read_summaries(spark, str(tmp_path)).collect()}
+    assert sorted(map(len, got.values())) == [1, 2, 3] and got[min(got)] == [1.0, 1.0, 9.0]
