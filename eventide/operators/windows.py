@@ -50,16 +50,19 @@ def summarize(
     readings: DataFrame,
     with_means: bool = True,
     key: str = "deviceId",
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per key and window: count, temperatureList, humidityList and optionally the means.
 
     ``readings`` needs partition, offset, the key, temperature, humidity,
     window_start and window_end. Means are the lists' sums from the head over
-    the count, unrounded.
+    the count, unrounded. ``also`` names further aggregates to add.
     """
+    also = also or {}
     grouped = readings.groupBy(key, "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("count"),
         _ordered_rows(["temperature", "humidity"]).alias("_rows"),
+        *[aggregate.alias(name) for name, aggregate in also.items()],
     )
     cols = [
         key,
@@ -68,6 +71,7 @@ def summarize(
         "count",
         F.transform("_rows", lambda r: r["temperature"]).alias("temperatureList"),
         F.transform("_rows", lambda r: r["humidity"]).alias("humidityList"),
+        *also,
     ]
     out = grouped.select(*cols)
     if with_means:

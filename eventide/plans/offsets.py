@@ -32,6 +32,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def consumer_lag_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of every group and partition at each of its commits."""
+    topics = [records(spark, tables_dir, table) for table, _ in GROUP_TABLES.values()]
+    return offsets.lag_at_commits(reduce(DataFrame.unionByName, topics), commits(spark, tables_dir))
+
+
 def resume_from_committed_offsets(
     spark: SparkSession, tables_dir: str, group: str = "sensor-summary"
 ) -> DataFrame:

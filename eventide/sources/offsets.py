@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.sources.topic import RECORD_COLUMNS
@@ -83,3 +83,32 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group_id: str, t
         .where(F.col("offset") >= F.col("committed_offset"))
         .select(*RECORD_COLUMNS)
     )
+
+
+def lag_at_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Where each partition ended when a commit was made, and how far the commit was behind.
+
+    ``log_end`` is the smallest offset with a record time after the commit, else the
+    partition's end. Records are reduced to one row per minute; only the
+    minute of a commit itself is compared record by record.
+    """
+    place = ["topic", "partition"]
+    recs = records.select(*place, "offset", "timestamp", F.date_trunc("minute", "timestamp").alias("minute"))
+    made = commits.select("group_id", *place, "committed_at", "committed_offset").distinct().withColumn(
+        "minute", F.date_trunc("minute", "committed_at"))
+    minutes = recs.groupBy(*place, "minute").agg(F.min("offset").alias("first")).unionByName(
+        made.select(*place, "minute"), allowMissingColumns=True)
+    later = Window.partitionBy(*place).orderBy(F.col("minute").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    after = minutes.where(F.col("minute").isNotNull()).groupBy(*place, "minute").agg(F.min("first").alias("first")).select(
+        *place, "minute", F.min("first").over(later).alias("after"))
+    same_minute = made.join(recs, [*place, "minute"]).where(F.col("timestamp") > F.col("committed_at")).groupBy(
+        *place, "committed_at").agg(F.min("offset").alias("within"))
+    log_end = F.coalesce(F.least("within", "after"), F.col("end_offset"))
+    return (
+        made.join(after, [*place, "minute"], "left")
+        .join(same_minute, [*place, "committed_at"], "left")
+        .join(partition_bounds(records), place, "left")
+        .select("group_id", *place, "committed_at", "committed_offset", log_end.alias("log_end"),
+                (log_end - F.col("committed_offset")).alias("lag"))
+    )
