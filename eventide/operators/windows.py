@@ -126,8 +126,8 @@ def apply_window_function(
     Every function receives the ``readings`` array of :func:`window_rows`
     (last arrival first) and returns a column; the result has one row per key
     and window with one column per function. The functions are Spark
-    expressions, so the whole job stays in the JVM and works on batch and
-    streaming frames alike.
+    expressions, so the whole job stays in the JVM. A sensor stream applies them
+    to its closed windows when its job names them as ``functions``.
     """
     rows = window_rows(readings, key)
     return rows.select(

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
 
+from pyspark.sql import DataFrame
 
-def print_lines(df: DataFrame, column: str = "line") -> None:
-    """Print every value of ``column`` to standard output, one line each.
 
-    Rows are streamed to the driver partition by partition, so memory stays
-    bounded by one partition.
-    """
-    for row in df.select(column).toLocalIterator():
-        print(row[0])
+def _print_batches(batches):
+    for batch in batches:
+        lines = [line for line in batch.column(0).to_pylist() if line is not None]
+        sys.stdout.buffer.write("".join(f"{line}\n" for line in lines).encode("utf-8"))
+    sys.stdout.flush()
+    yield from ()
 
 
-def console_writer(stream_df: DataFrame, num_rows: int = 2**31 - 1):
-    """A streaming console sink that prints full lines."""
-    return (
-        stream_df.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", num_rows)
-    )
+def print_lines(df: DataFrame, column: str = "line") -> None:
+    """Print every value of ``column`` on the workers, one line each; it ends up in the executors' logs."""
+    lines = df.select(column)
+    lines.mapInArrow(_print_batches, lines.schema).write.format("noop").mode("overwrite").save()

@@ -34,16 +34,17 @@ def write_hourly_text(df: DataFrame, path: str, line: str = "line", bucket: str
     return bucket
 
 
-def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
+def read_hourly_text(spark: SparkSession, path: str, with_folder: bool = False) -> DataFrame:
     """Lines of all committed files below ``path`` with the hour folder they sit in.
 
     Folders and files whose names start with '_' or '.' (uncommitted output)
-    are skipped.
+    are skipped. ``with_folder`` adds the full path of each line's folder.
     """
     folder = F.regexp_extract(F.col("_metadata.file_path"), r".*/(\d{4}-\d{2}-\d{2}--\d{2})/", 1)
+    place = [F.regexp_extract(F.col("_metadata.file_path"), "(.*)/", 1).alias("folder")] if with_folder else []
     return (
         spark.read.option("recursiveFileLookup", "true")
         .schema("value string")
         .text(path)
-        .select(F.col("value").alias("line"), folder.alias("bucket"))
+        .select(F.col("value").alias("line"), folder.alias("bucket"), *place)
     )

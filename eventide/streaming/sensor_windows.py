@@ -7,24 +7,22 @@ or below its partition's watermark; a window is emitted once its end is at or
 below the minimum of the partitions' watermarks, exactly as the batch job
 decides at the end of input. Spark's own ``withWatermark`` keeps a single
 global maximum, which would close windows before slow partitions reach them,
-so the steps keep that state themselves, as versioned tables in the query's
-checkpoint folder.
+so the steps keep that state themselves, as tables in the query's run folder.
 
-Outputs are written per step id with dynamic partition overwrite, so a
-replayed step replaces its own earlier output: files are exactly once.
+Tables and files hold every summary exactly once (see
+:mod:`eventide.streaming.state`); a topic on a broker gets it at least once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.format import summary_json_message, summary_text_line
-from eventide.functions.time import window_start_millis
-from eventide.operators import decode, windows
+from eventide.operators import decode, lateness, windows
 from eventide.operators.watermark import preceding_max
 from eventide.plans.common import (
     FILE_JOB_DELAY_MS,
@@ -35,14 +33,15 @@ from eventide.plans.common import (
 from eventide.session import configure
 from eventide.sinks.console import print_lines
 from eventide.sinks.files import hour_bucket, read_hourly_text
-from eventide.sinks.topic import DEFAULT_OUTPUT_TOPIC, topic_records
-from eventide.streaming import state
+from eventide.sinks.topic import DEFAULT_OUTPUT_TOPIC, topic_records, write_kafka
+from eventide.streaming.state import StepLog, finished_steps, read_output
 
 PARTITIONS_SCHEMA = "partition int, base_max bigint"
 ROWS_SCHEMA = (
     "deviceId bigint, window_start timestamp, window_end timestamp, partition int, offset bigint, "
     "event_time timestamp, temperature double, humidity double"
 )
+ROW_COLUMNS = [field.split()[0] for field in ROWS_SCHEMA.split(", ")]
 SUMS_SCHEMA = (
     "deviceId bigint, window_start timestamp, window_end timestamp, count bigint, "
     "sum_temperature double, sum_humidity double"
@@ -59,6 +58,9 @@ class WindowJob:
     lists) or only counts and sums (constant state per window). ``partitions``:
     topic partitions that must have set a watermark before any window closes, so
     that one which starts late cannot add rows to a window already emitted.
+    ``functions``: named window functions (see
+    :func:`eventide.operators.windows.apply_window_function`) to apply to every
+    closed window; needs ``keep_lists``.
     """
 
     window_ms: int
@@ -70,6 +72,7 @@ class WindowJob:
     console: bool = False
     hourly_lines: bool = False
     partitions: frozenset[int] = frozenset()
+    functions: Mapping[str, windows.WindowFunction] | None = None
 
 
 TOPIC_JOB = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, payload_time=True)
@@ -77,32 +80,12 @@ TOPIC_JOB_CONSTANT_STATE = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, pa
 FILE_JOB = WindowJob(FILE_JOB_WINDOW_MS, FILE_JOB_DELAY_MS, payload_time=False, output_topic=None, hourly_lines=True)
 
 
-def _marked(batch: DataFrame, base: DataFrame, job: WindowJob) -> tuple[DataFrame, DataFrame]:
-    """(kept readings with windows, per-partition event-time maxima of this step's rows)."""
-    if job.payload_time:
-        rows = decode.timestamped_readings(batch).withColumn("event_ms", F.col("timestamp"))
-        advancing = rows
-    else:
-        rows = decode.classify_sensor_records(batch, require_timestamp=False).withColumn(
-            "event_ms", F.unix_millis("record_time")
-        )
-        advancing = rows
-    marked = preceding_max(rows, "event_ms", "_ahead", base=base)
-    if not job.payload_time:
-        marked = marked.where(F.col("reason").isNull())
-    ws = window_start_millis(F.col("event_ms"), job.window_ms)
-    marked = marked.withColumns(
-        {
-            "event_time": F.timestamp_millis("event_ms"),
-            "window_start": F.timestamp_millis(ws),
-            "window_end": F.timestamp_millis(ws + F.lit(job.window_ms)),
-            "_watermark": F.col("_ahead") - F.lit(job.delay_ms),
-        }
-    )
-    late = F.coalesce(F.unix_millis("window_end") <= F.col("_watermark"), F.lit(False))
-    kept = marked.where(~late)
-    maxima = advancing.groupBy("partition").agg(F.max("event_ms").alias("base_max"))
-    return kept, maxima
+def _kept(classified: DataFrame, base: DataFrame, job: WindowJob) -> DataFrame:
+    """Accepted readings of this step that are not late, with their windows."""
+    marked = preceding_max(classified, "event_ms", "_ahead", base=base).where(F.col("reason").isNull())
+    marked = windows.assign_windows(marked, "event_ms", job.window_ms).withColumn(
+        "event_time", F.timestamp_millis("event_ms"))
+    return marked.where(~lateness.is_late(watermark_ms=F.col("_ahead") - F.lit(job.delay_ms)))
 
 
 def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
@@ -111,97 +94,87 @@ def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
     return frozenset(r.partition for r in rows.select("partition").distinct().collect())
 
 
-def window_step(batch: DataFrame, batch_id: int, run_dir: str, job: WindowJob) -> None:
-    """One micro-batch of a sensor stream: update state, emit closed windows."""
+def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> None:
+    """One micro-batch of a sensor stream: update state, emit closed windows, report rejects."""
     spark = batch.sparkSession
     configure(spark)
-    state_dir = f"{run_dir}/state"
-    batch = batch.persist()
+    if log.finished(spark, step):
+        return
+    classified = decode.classify_sensor_records(batch, require_timestamp=job.payload_time)
+    # Rejected records have no payload time, so they move only the record-time watermark.
+    event_ms = F.col("timestamp") if job.payload_time else F.unix_millis("record_time")
+    classified = classified.withColumn("event_ms", event_ms).persist()
+    before = log.state(spark, "partitions", step - 1, PARTITIONS_SCHEMA)
+    kept = _kept(classified, before, job).select(*ROW_COLUMNS).persist()
     try:
-        prev_parts = state.read_version(spark, state_dir, "partitions", batch_id - 1, PARTITIONS_SCHEMA)
-        kept, maxima = _marked(batch, prev_parts, job)
-        parts = (
-            prev_parts.unionByName(maxima)
-            .groupBy("partition")
-            .agg(F.max("base_max").alias("base_max"))
-        )
-        state.write_version(parts, state_dir, "partitions", batch_id)
-        parts = state.read_version(spark, state_dir, "partitions", batch_id, PARTITIONS_SCHEMA)
-        reached = {r.partition: r.base_max for r in parts.collect()}
+        maxima = classified.where(F.col("event_ms").isNotNull()).groupBy("partition").agg(
+            F.max("event_ms").alias("base_max"))
+        reached = before.unionByName(maxima).groupBy("partition").agg(F.max("base_max").alias("base_max"))
+        log.save_state(reached, "partitions", step)
+        # One row per topic partition.
+        reached = {r.partition: r.base_max for r in log.state(spark, "partitions", step, PARTITIONS_SCHEMA).collect()}
         complete = reached and job.partitions <= reached.keys()
         watermark = min(reached.values()) - job.delay_ms if complete else None
 
         if job.keep_lists:
-            prev_open = state.read_version(spark, state_dir, "windows", batch_id - 1, ROWS_SCHEMA)
-            open_rows = prev_open.unionByName(kept.select(*[c.split()[0] for c in ROWS_SCHEMA.split(", ")]))
+            open_rows = log.state(spark, "windows", step - 1, ROWS_SCHEMA).unionByName(kept)
         else:
-            prev_open = state.read_version(spark, state_dir, "windows", batch_id - 1, SUMS_SCHEMA)
-            step_sums = kept.groupBy("deviceId", "window_start", "window_end").agg(
+            step_sums = kept.groupBy(*windows.WINDOW_KEY).agg(
                 F.count(F.lit(1)).alias("count"),
                 F.sum("temperature").alias("sum_temperature"),
                 F.sum("humidity").alias("sum_humidity"),
             )
             open_rows = (
-                prev_open.unionByName(step_sums)
-                .groupBy("deviceId", "window_start", "window_end")
-                .agg(F.sum("count").alias("count"), F.sum("sum_temperature").alias("sum_temperature"),
-                     F.sum("sum_humidity").alias("sum_humidity"))
+                log.state(spark, "windows", step - 1, SUMS_SCHEMA).unionByName(step_sums)
+                .groupBy(*windows.WINDOW_KEY)
+                .agg(*[F.sum(c).alias(c) for c in ("count", "sum_temperature", "sum_humidity")])
             )
         closes = F.lit(False) if watermark is None else F.unix_millis("window_end") <= F.lit(watermark)
-        state.write_version(open_rows.where(~closes), state_dir, "windows", batch_id)
-        _emit(spark, open_rows.where(closes), batch_id, run_dir, job)
+        log.save_state(open_rows.where(~closes), "windows", step)
+        log.add(decode.rejections(classified), "rejects", step)
+        _emit(open_rows.where(closes), step, log, job)
+        log.finish(spark, step)
     finally:
-        batch.unpersist()
+        kept.unpersist()
+        classified.unpersist()
 
 
-def _emit(spark: SparkSession, closed: DataFrame, batch_id: int, run_dir: str, job: WindowJob) -> None:
+def _emit(closed: DataFrame, step: int, log: StepLog, job: WindowJob) -> None:
+    """Summarize closed windows once and hand the summaries to every sink of the job."""
     if job.keep_lists:
-        summaries = windows.summarize(closed, with_means=job.payload_time)
+        summaries = windows.summarize(closed, with_means=job.payload_time).withColumn("line", summary_text_line())
+        if job.payload_time:
+            summaries = summaries.withColumn("message", summary_json_message())
     else:
         summaries = closed.select(
-            "deviceId", "window_start", "window_end", "count",
+            *windows.WINDOW_KEY, "count",
             (F.col("sum_temperature") / F.col("count")).alias("avgTemperatures"),
             (F.col("sum_humidity") / F.col("count")).alias("avgHumidity"),
         )
-    if job.keep_lists and job.payload_time:
-        summaries = summaries.withColumn("message", summary_json_message())
-    if job.keep_lists:
-        summaries = summaries.withColumn("line", summary_text_line())
-    summaries = summaries.withColumn("batch", F.lit(int(batch_id))).persist()
+    summaries = summaries.persist()
     try:
-        if batch_id == 0:
-            # Keeps the columns known while no window has closed.
-            summaries.limit(0).write.mode("overwrite").parquet(f"{run_dir}/no_summaries")
-        _replace_step(summaries.write, "batch").parquet(f"{run_dir}/summaries")
+        log.add(summaries, "summaries", step)
+        if job.functions:
+            log.add(windows.apply_window_function(closed, dict(job.functions)), "functions", step)
         if job.output_topic and job.keep_lists and job.payload_time:
             records = topic_records(summaries, job.output_topic)
             if job.bootstrap_servers:
-                records.write.format("kafka").option("kafka.bootstrap.servers", job.bootstrap_servers).save()
+                write_kafka(records, job.bootstrap_servers)
             else:
-                _replace_step(records.withColumn("batch", F.lit(int(batch_id))).write, "batch").parquet(
-                    f"{run_dir}/topic")
-        if job.hourly_lines:
-            bucket = state.read_or_create(
-                spark, f"{run_dir}/state/buckets/v={int(batch_id)}", "bucket string", (hour_bucket(),)
-            )[0]
-            # The step's own folder inside its pinned hour folder; a replay rewrites it.
-            summaries.select("line").write.mode("overwrite").text(f"{run_dir}/lines/{bucket}/step-{int(batch_id)}")
+                log.add(records, "topic", step)
         if job.console and job.keep_lists:
             print_lines(summaries, "line")
+        if job.hourly_lines:
+            log.add_lines(summaries.select("line"), f"lines/{hour_bucket()}", step)
     finally:
         summaries.unpersist()
 
 
-def _replace_step(writer, *partition_cols):
-    """Writer that replaces only the partitions it writes: a replayed step overwrites itself."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
-
-
 def start(
     stream: DataFrame,
     run_dir: str,
     job: WindowJob,
-    step: Callable[[DataFrame, int, str, WindowJob], None] = window_step,
+    step: Callable[[DataFrame, int, StepLog, WindowJob], None] = window_step,
     available_now: bool = True,
     processing_time: str = "10 seconds",
 ):
@@ -211,8 +184,9 @@ def start(
     otherwise it runs with a ``processing_time`` trigger, which also sets how
     often state is committed.
     """
+    log = StepLog(run_dir)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: step(df, bid, run_dir, job))
+        stream.writeStream.foreachBatch(lambda df, number: step(df, number, log, job))
         .option("checkpointLocation", f"{run_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -221,10 +195,11 @@ def start(
 
 def read_summaries(spark: SparkSession, run_dir: str) -> DataFrame:
     """Every summary the stream emitted, over all its steps and restarts."""
-    schema = spark.read.parquet(f"{run_dir}/no_summaries").schema
-    return spark.read.schema(schema).parquet(f"{run_dir}/summaries")
+    return read_output(spark, run_dir, "summaries")
 
 
 def read_lines(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Lines in the committed hourly files of a file stream, with their hour folder."""
-    return read_hourly_text(spark, f"{run_dir}/lines")
+    """Lines that finished steps of a file stream wrote, with their hour folder."""
+    attempt = F.regexp_extract("folder", "([^/]+)$", 1)
+    lines = read_hourly_text(spark, f"{run_dir}/lines", with_folder=True).withColumn("attempt", attempt)
+    return lines.join(finished_steps(spark, run_dir).select("attempt"), "attempt", "left_semi").select("line", "bucket")

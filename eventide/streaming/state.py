@@ -1,36 +1,84 @@
-"""Versioned state tables for micro-batch jobs.
+"""What the steps of a stream leave behind: state for the next step, and outputs.
 
-A step ``N`` reads the state version ``N - 1`` and writes version ``N``.
-Spark's checkpoint replays an uncommitted step with the same id and the same
-input, so a replay rewrites the same version: the step is idempotent.
+Every attempt of a step writes into folders of its own and is recorded as
+finished once all of them are written. Readers take finished attempts only, so
+a step that died half-way and was run again shows once, and nothing that was
+written is ever replaced. A step already finished is not run again when Spark
+replays it after a restart.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FINISHED_SCHEMA = "attempt string, step bigint"
+
+
+class StepLog:
+    """Steps of one run of a stream whose files live under ``run_dir``.
+
+    State of earlier steps is removed once a later one has finished, if this
+    run wrote it; each restart therefore leaves one old version at most.
+    """
+
+    def __init__(self, run_dir: str):
+        self.run_dir = run_dir.rstrip("/")
+        self._attempts: dict[int, str] = {}
+        self._own_state: dict[int, list[str]] = {}
+
+    def finished(self, spark: SparkSession, step: int) -> str | None:
+        """The attempt that finished ``step``; null if none did."""
+        try:
+            row = spark.read.schema("attempt string").parquet(f"{self.run_dir}/finished/step={int(step)}").first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return row and row.attempt
+
+    def _attempt(self, step: int) -> str:
+        return self._attempts.setdefault(step, f"a-{uuid.uuid4().hex}")
+
+    def state(self, spark: SparkSession, name: str, step: int, schema: str) -> DataFrame:
+        """State ``name`` as ``step`` left it; empty before the first step."""
+        if step < 0:
+            return spark.createDataFrame([], schema)
+        attempt = self._attempts.get(step) or self.finished(spark, step)
+        return spark.read.schema(schema).parquet(f"{self.run_dir}/state/{name}/step={int(step)}/{attempt}")
 
+    def save_state(self, df: DataFrame, name: str, step: int) -> None:
+        path = f"{self.run_dir}/state/{name}/step={int(step)}/{self._attempt(step)}"
+        df.write.parquet(path)
+        self._own_state.setdefault(step, []).append(path)
 
-def version_path(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/v={int(batch_id)}"
+    def add(self, df: DataFrame, name: str, step: int) -> None:
+        """Write rows of ``step`` to the output table ``name``."""
+        df.write.parquet(f"{self.run_dir}/{name}/step={int(step)}/attempt={self._attempt(step)}")
 
+    def add_lines(self, df: DataFrame, folder: str, step: int) -> None:
+        """Write the text lines of ``step`` into ``folder``, in a folder of its own."""
+        df.write.text(f"{self.run_dir}/{folder}/{self._attempt(step)}")
 
-def read_version(spark: SparkSession, root: str, name: str, batch_id: int, schema: str) -> DataFrame:
-    """State ``name`` as of step ``batch_id``; empty before the first step."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, name, batch_id))
+    def finish(self, spark: SparkSession, step: int) -> None:
+        """Record that ``step`` wrote everything, and drop the state it replaces."""
+        spark.range(1).select(F.lit(self._attempt(step)).alias("attempt")).write.mode("append").parquet(
+            f"{self.run_dir}/finished/step={int(step)}")
+        for old in [s for s in self._own_state if s < step]:
+            for path in self._own_state.pop(old):
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write state ``name`` of step ``batch_id``, replacing an earlier attempt of the same step."""
-    df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
+def finished_steps(spark: SparkSession, run_dir: str) -> DataFrame:
+    """(attempt, step) of every finished step, over all runs."""
+    return spark.read.schema(FINISHED_SCHEMA).parquet(f"{run_dir}/finished")
 
 
-def read_or_create(spark: SparkSession, path: str, schema: str, make_row: tuple) -> tuple:
-    """The one-row table at ``path``, written from ``make_row`` if it does not exist yet."""
-    try:
-        return tuple(spark.read.schema(schema).parquet(path).first())
-    except AnalysisException:
-        spark.createDataFrame([make_row], schema).write.mode("errorifexists").parquet(path)
-        return make_row
+def read_output(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """Rows that finished steps added to the output table ``name``, with their ``step``."""
+    rows = spark.read.parquet(f"{run_dir}/{name}")
+    return rows.join(finished_steps(spark, run_dir).select("attempt"), "attempt", "left_semi").drop("attempt")

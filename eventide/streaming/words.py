@@ -16,23 +16,29 @@ from pyspark.sql import functions as F
 
 from eventide.functions.format import word_count_line
 from eventide.operators.words import running_counts, tokens, totals
-from eventide.streaming import state
+from eventide.streaming.state import StepLog, finished_steps, read_output
 
 TOTALS_SCHEMA = "word string, count bigint"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _continue_running(run_dir: str):
-    def step(records: DataFrame, batch_id: int) -> None:
+    log = StepLog(run_dir)
+
+    def step(records: DataFrame, number: int) -> None:
         spark = records.sparkSession
-        before = state.read_version(spark, f"{run_dir}/state", "words", batch_id - 1, TOTALS_SCHEMA)
+        if log.finished(spark, number):
+            return
+        before = log.state(spark, "words", number - 1, TOTALS_SCHEMA)
         so_far = before.withColumnRenamed("count", "so_far")
         counted = running_counts(records).join(so_far, "word", "left").withColumn(
             "count", F.col("count") + F.coalesce("so_far", F.lit(0)))
-        rows = counted.select("partition", "offset", "position", "word", "count",
-                              word_count_line("word", "count").alias("line"))
-        state.write_version(rows, run_dir, "running", batch_id)
+        log.add(counted.select("partition", "offset", "position", "word", "count",
+                               word_count_line("word", "count").alias("line")), "running", number)
         grown = before.unionByName(totals(records)).groupBy("word").agg(F.sum("count").alias("count"))
-        state.write_version(grown, f"{run_dir}/state", "words", batch_id)
+        log.save_state(grown, "words", number)
+        log.finish(spark, number)
     return step
 
 
@@ -50,31 +56,43 @@ def totals_stream(records_stream: DataFrame) -> DataFrame:
 
 
 def _log_updates(run_dir: str):
-    def step(changed: DataFrame, batch_id: int) -> None:
-        (
-            changed.withColumn("batch", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{run_dir}/updates")
-        )
+    log = StepLog(run_dir)
+
+    def step(changed: DataFrame, number: int) -> None:
+        # Always read the changed totals: doing so updates Spark's own state, also in a replay.
+        log.add(changed, "updates", number)
+        if not log.finished(changed.sparkSession, number):
+            log.finish(changed.sparkSession, number)
     return step
 
 
 def _merge_totals(run_dir: str):
-    def step(changed: DataFrame, batch_id: int) -> None:
+    log = StepLog(run_dir)
+
+    def step(changed: DataFrame, number: int) -> None:
         spark = changed.sparkSession
-        previous = state.read_version(spark, f"{run_dir}/state", "totals", batch_id - 1, TOTALS_SCHEMA)
-        merged = previous.join(changed.select("word"), "word", "left_anti").unionByName(changed.select("word", "count"))
-        state.write_version(merged, f"{run_dir}/state", "totals", batch_id)
-        state.write_version(
-            changed.sparkSession.createDataFrame([(int(batch_id),)], "batch bigint"), f"{run_dir}/state", "latest", batch_id
-        )
+        changed = changed.persist()
+        try:
+            changed.count()  # updates Spark's own state, also when the step is a replay
+            if log.finished(spark, number):
+                return
+            previous = log.state(spark, "totals", number - 1, TOTALS_SCHEMA)
+            merged = previous.join(changed, "word", "left_anti").unionByName(changed)
+            log.save_state(merged, "totals", number)
+            log.finish(spark, number)
+        finally:
+            changed.unpersist()
     return step
 
 
 def start_totals(stream: DataFrame, run_dir: str, upsert: bool = False, available_now: bool = True):
-    """Run the totals stream; each step logs its changed totals, or merges them into a table."""
+    """Run the totals stream; each step logs its changed totals, or merges them into a table.
+
+    Word totals are kept in Spark's disk-backed state store, so they may outgrow memory.
+    """
+    spark = stream.sparkSession
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
     writer = (
         totals_stream(stream)
         .writeStream.outputMode("update")
@@ -82,20 +100,22 @@ def start_totals(stream: DataFrame, run_dir: str, upsert: bool = False, availabl
         .option("checkpointLocation", f"{run_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    try:
+        return writer.start()  # the query keeps the settings it starts with
+    finally:
+        spark.conf.set(STATE_STORE, store)
 
 
 def read_running(spark: SparkSession, run_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{run_dir}/running").drop("v")
+    return read_output(spark, run_dir, "running").drop("step")
 
 
 def read_latest_totals(spark: SparkSession, run_dir: str) -> DataFrame:
     """The latest emitted total of every word over all logged steps."""
-    updates = spark.read.parquet(f"{run_dir}/updates")
-    return updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
+    return read_output(spark, run_dir, "updates").groupBy("word").agg(F.max_by("count", "step").alias("count"))
 
 
 def read_merged_totals(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The totals table as the last committed step left it."""
-    latest = spark.read.parquet(f"{run_dir}/state/latest").agg(F.max("batch")).first()[0]
-    return state.read_version(spark, f"{run_dir}/state", "totals", latest, TOTALS_SCHEMA)
+    """The totals table as the last finished step left it."""
+    latest = finished_steps(spark, run_dir).agg(F.max("step")).first()[0]
+    return StepLog(run_dir).state(spark, "totals", latest, TOTALS_SCHEMA)

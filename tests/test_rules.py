@@ -197,12 +197,14 @@ def test_partitions_that_start_late_leave_emitted_windows_alone(spark, tmp_path)
     from dataclasses import replace
 
     from eventide.streaming import sensor_windows
+    from eventide.streaming.state import StepLog
 
     job = replace(sensor_windows.TOPIC_JOB, partitions=frozenset({0, 1}))
+    log = StepLog(str(tmp_path))
     first = records(spark, [(0, i, BASE_MS, reading(1, BASE_MS + 6000 * i, 1.0, 2.0)) for i in range(6)])
-    sensor_windows.window_step(first, 0, str(tmp_path), job)
+    sensor_windows.window_step(first, 0, log, job)
     assert sensor_windows.read_summaries(spark, str(tmp_path)).count() == 0
     late = records(spark, [(1, 0, BASE_MS, reading(1, BASE_MS, 9.0, 2.0)), (1, 1, BASE_MS, reading(1, BASE_MS + 40000, 9.0, 2.0))])
-    sensor_windows.window_step(late, 1, str(tmp_path), job)
+    sensor_windows.window_step(late, 1, log, job)
     got = {r.window_start: sorted(r.temperatureList) for r in sensor_windows.read_summaries(spark, str(tmp_path)).collect()}
     assert sorted(map(len, got.values())) == [1, 2, 3] and got[min(got)] == [1.0, 1.0, 9.0]
