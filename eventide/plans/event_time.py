@@ -34,7 +34,12 @@ from eventide.sinks.files import write_table
 
 def payload_time_readings(source: DataFrame, window_ms: int = TOPIC_JOB_WINDOW_MS) -> DataFrame:
     """Timestamped readings with event_ms, event_time and their window."""
-    r = decode.timestamped_readings(source).withColumn("event_ms", F.col("timestamp"))
+    return with_payload_windows(decode.timestamped_readings(source), window_ms)
+
+
+def with_payload_windows(readings: DataFrame, window_ms: int) -> DataFrame:
+    """Add event_ms and event_time from the payload timestamp, and their window."""
+    r = readings.withColumn("event_ms", F.col("timestamp"))
     r = r.withColumn("event_time", F.timestamp_millis("event_ms"))
     return windows.assign_windows(r, "event_ms", window_ms)
 
@@ -47,18 +52,27 @@ def record_time_readings(source: DataFrame, window_ms: int = FILE_JOB_WINDOW_MS)
     return windows.assign_windows(r, "event_ms", window_ms)
 
 
-def topic_job_frames(
-    source: DataFrame,
+def staged_records(source: DataFrame, require_timestamp: bool) -> DataFrame:
+    """Every record decoded once, accepted or rejected, in a written table that a job's parts share."""
+    return stage(decode.classify_sensor_records(source, require_timestamp), "decoded_records")
+
+
+def topic_job_frames(source: DataFrame, **rules) -> tuple[DataFrame, Column]:
+    """(accepted readings with watermark_ms and late, final watermark) of the topic job."""
+    return topic_job_progress(staged_records(source, True), **rules)
+
+
+def topic_job_progress(
+    classified: DataFrame,
     window_ms: int = TOPIC_JOB_WINDOW_MS,
     delay_ms: int = TOPIC_JOB_DELAY_MS,
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
 ) -> tuple[DataFrame, Column]:
-    """(accepted readings with watermark_ms and late, final watermark) of the topic job.
+    """As :func:`topic_job_frames`, from decoded records.
 
-    Payloads are decoded once into a staged readings table; the watermark is
-    taken over accepted readings only, so rejects never move it.
+    The watermark is taken over accepted readings only, so rejects never move it.
     """
-    r = stage(payload_time_readings(source, window_ms), "topic_job_readings")
+    r = with_payload_windows(decode.readings(classified), window_ms)
     final = lateness.final_watermark_ms(r, "event_ms", delay_ms)
     marked = lateness.with_watermark_ms(r, "event_ms", delay_ms, chunk_offsets=chunk_offsets)
     return marked.withColumn("late", lateness.is_late()), final
@@ -69,24 +83,25 @@ def topic_job_marked(source: DataFrame, **kwargs) -> DataFrame:
     return topic_job_frames(source, **kwargs)[0]
 
 
-def file_job_frames(
-    source: DataFrame,
+def file_job_frames(source: DataFrame, **rules) -> tuple[DataFrame, Column]:
+    """(accepted readings with watermark_ms and late, final watermark) of the file job."""
+    return file_job_progress(staged_records(source, False), **rules)
+
+
+def file_job_progress(
+    classified: DataFrame,
     window_ms: int = FILE_JOB_WINDOW_MS,
     delay_ms: int = FILE_JOB_DELAY_MS,
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
 ) -> tuple[DataFrame, Column]:
-    """(accepted readings with watermark_ms and late, final watermark) of the file job.
+    """As :func:`file_job_frames`, from decoded records.
 
     The watermark is taken over every record before decoding, so tombstones,
     invalid and rejected payloads move it too.
     """
-    classified = decode.classify_sensor_records(source, require_timestamp=False).withColumn(
-        "event_ms", F.unix_millis("record_time")
-    ).select("partition", "offset", "record_time", "reason", "deviceId", "temperature", "humidity",
-             "timestamp", "event_ms")
-    classified = stage(classified, "file_job_records")
-    final = lateness.final_watermark_ms(classified, "event_ms", delay_ms)
-    marked = lateness.with_watermark_ms(classified, "event_ms", delay_ms, chunk_offsets=chunk_offsets)
+    timed = classified.drop("payload").withColumn("event_ms", F.unix_millis("record_time"))
+    final = lateness.final_watermark_ms(timed, "event_ms", delay_ms)
+    marked = lateness.with_watermark_ms(timed, "event_ms", delay_ms, chunk_offsets=chunk_offsets)
     r = marked.where(F.col("reason").isNull()).drop("reason")
     r = r.withColumn("event_time", F.col("record_time"))
     r = windows.assign_windows(r, "event_ms", window_ms)
@@ -254,17 +269,17 @@ def humidity_trend(rows: Column) -> Column:
     return F.element_at(rows, 1)["humidity"] - F.element_at(rows, -1)["humidity"]
 
 
+SAMPLE_FUNCTIONS = {
+    "temperature_spread": temperature_spread,
+    "humidity_trend": humidity_trend,
+    "latest_reading": latest_reading,
+}
+
+
 def window_function_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Caller-style window functions over each device window's ordered rows.
 
     Shows the extension point with three functions: the temperature spread,
     the humidity trend from first to last arrival, and the latest reading.
     """
-    return windows.apply_window_function(
-        payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC)),
-        {
-            "temperature_spread": temperature_spread,
-            "humidity_trend": humidity_trend,
-            "latest_reading": latest_reading,
-        },
-    )
+    return windows.apply_window_function(payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC)), SAMPLE_FUNCTIONS)

@@ -7,14 +7,17 @@ a fresh folder of the durable root, and returns what the job wrote.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC
+from eventide.plans.event_time import SAMPLE_FUNCTIONS
 from eventide.session import configure, new_run_dir, table_path
-from eventide.sources.topic import read_records, read_records_stream
+from eventide.sources.topic import kafka_options, read_kafka_stream, read_records, read_records_stream
 from eventide.streaming import sensor_windows, words
+from eventide.streaming.state import read_output
 
 SUMMARY_COLUMNS = [
     "deviceId", "window_start", "window_end", "count", "temperatureList", "humidityList",
@@ -36,6 +39,30 @@ def run_sensor_stream(
     return run_dir
 
 
+def start_topic_to_topic(
+    spark: SparkSession, bootstrap_servers: str, group_id: str, input_topic: str, output_topic: str,
+    run_dir: str, partitions: Iterable[int],
+):
+    """Start the topic job on a live topic: messages to ``output_topic``, lines printed, state saved every 10 s.
+
+    ``partitions`` are those of the input topic; no window closes before each has delivered a reading.
+    """
+    job = replace(sensor_windows.TOPIC_JOB, output_topic=output_topic, bootstrap_servers=bootstrap_servers,
+                  console=True, partitions=frozenset(partitions))
+    source = read_kafka_stream(spark, kafka_options(bootstrap_servers, input_topic, group_id))
+    return sensor_windows.start(source, run_dir, job, available_now=False)
+
+
+def start_topic_to_files(
+    spark: SparkSession, bootstrap_servers: str, input_topic: str, run_dir: str, partitions: Iterable[int],
+    consumer_settings: Mapping[str, str] | None = None,
+):
+    """Start the file job on a live topic; other settings go to its consumer."""
+    job = replace(sensor_windows.FILE_JOB, partitions=frozenset(partitions))
+    options = kafka_options(bootstrap_servers, input_topic, consumer_settings=consumer_settings)
+    return sensor_windows.start(read_kafka_stream(spark, options), run_dir, job, available_now=False)
+
+
 def topic_stream_summaries(spark: SparkSession, run_dir: str) -> DataFrame:
     """Distinct summary rows a topic stream emitted over all its runs."""
     return sensor_windows.read_summaries(spark, run_dir).select(*SUMMARY_COLUMNS).distinct()
@@ -61,6 +88,13 @@ def sensor_windows_topic_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return topic_stream_summaries(spark, run_dir)
 
 
+def window_function_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three sample window functions applied to every window the topic stream closes."""
+    job = replace(sensor_windows.TOPIC_JOB, functions=SAMPLE_FUNCTIONS)
+    run_dir = run_sensor_stream(spark, table_path(tables_dir, SENSOR_TOPIC), job)
+    return read_output(spark, run_dir, "functions").drop("step")
+
+
 def sensor_windows_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file job as a stream: lines in the committed hourly files."""
     run_dir = run_sensor_stream(spark, table_path(tables_dir, GATEWAY_TOPIC), sensor_windows.FILE_JOB)

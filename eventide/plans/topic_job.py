@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from eventide.functions.format import summary_json_message, summary_legacy_message as legacy_form
 from eventide.functions.format import summary_text_line
-from eventide.operators import lateness, windows
+from eventide.operators import decode, lateness, windows
 from eventide.operators.records import deduplicate
 from eventide.operators.watermark import DEFAULT_CHUNK_OFFSETS
 from eventide.plans.common import SENSOR_TOPIC, TOPIC_JOB_WINDOW_MS, records
-from eventide.plans.event_time import payload_time_readings, topic_job_frames
+from eventide.plans.event_time import payload_time_readings, staged_records, topic_job_progress
+from eventide.session import new_run_dir
 from eventide.sinks.console import print_lines
+from eventide.sinks.files import write_table
 from eventide.sinks.topic import DEFAULT_OUTPUT_TOPIC, topic_records, write_kafka
 
 SUMMARY_COLUMNS = [
@@ -29,9 +31,14 @@ SUMMARY_COLUMNS = [
 
 def emitted_summaries(source: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
     """Summaries the topic job emits: closed windows of kept readings, with their message."""
-    marked, final = topic_job_frames(source, chunk_offsets=chunk_offsets)
-    closed = lateness.closed_only(windows.summarize(marked.where(~F.col("late"))), final)
-    return closed.select(*SUMMARY_COLUMNS, summary_json_message().alias("message"))
+    return closed_summaries(staged_records(source, True), chunk_offsets)
+
+
+def closed_summaries(classified: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """As :func:`emitted_summaries`, from decoded records."""
+    marked, final = topic_job_progress(classified, chunk_offsets=chunk_offsets)
+    kept = lateness.closed_only(marked.where(~F.col("late")), final)
+    return windows.summarize(kept).select(*SUMMARY_COLUMNS, summary_json_message().alias("message"))
 
 
 def all_window_summaries(source: DataFrame) -> DataFrame:
@@ -40,36 +47,41 @@ def all_window_summaries(source: DataFrame) -> DataFrame:
 
 
 def run_topic_job(
-    spark: SparkSession,
     source: DataFrame,
-    bootstrap_servers: str | None,
+    out_dir: str,
     output_topic: str = DEFAULT_OUTPUT_TOPIC,
-    console: bool = True,
+    bootstrap_servers: str | None = None,
 ) -> DataFrame:
-    """Run the batch topic job: write messages to the output topic and print the lines.
+    """Run the whole job over captured records and return the emitted summaries with message and line.
 
-    The summaries are computed once and reused by both sinks.
+    Summaries are computed once, into ``out_dir/summaries``, and feed both
+    sinks: messages go to the output topic, or to ``out_dir/topic`` where no
+    broker is named, and lines are printed. Rejected records and their
+    reasons are written to ``out_dir/rejects``.
     """
-    summaries = emitted_summaries(source).withColumn("line", summary_text_line()).persist()
-    try:
-        if bootstrap_servers:
-            write_kafka(topic_records(summaries, output_topic), bootstrap_servers)
-        if console:
-            print_lines(summaries, "line")
-        summaries.count()
-    finally:
-        summaries.unpersist()
+    spark = source.sparkSession
+    classified = staged_records(source, True)
+    write_table(decode.rejections(classified), f"{out_dir}/rejects")
+    write_table(closed_summaries(classified).withColumn("line", summary_text_line()), f"{out_dir}/summaries")
+    summaries = spark.read.parquet(f"{out_dir}/summaries")
+    messages = topic_records(summaries, output_topic)
+    if bootstrap_servers:
+        write_kafka(messages, bootstrap_servers)
+    else:
+        write_table(messages, f"{out_dir}/topic")
+    print_lines(summaries, "line")
     return summaries
 
 
 def sensor_windows_topic_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Emitted summaries of the topic job over the sensor topic."""
-    return emitted_summaries(records(spark, tables_dir, SENSOR_TOPIC))
+    """The topic job over the sensor topic: its emitted summaries."""
+    return run_topic_job(records(spark, tables_dir, SENSOR_TOPIC), new_run_dir(spark, "topic_job")).drop("line")
 
 
 def sensor_windows_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic-job summaries with repeated deliveries dropped before windowing."""
-    return emitted_summaries(deduplicate(records(spark, tables_dir, SENSOR_TOPIC)))
+    """The topic job with repeated deliveries dropped before windowing."""
+    once = deduplicate(records(spark, tables_dir, SENSOR_TOPIC))
+    return run_topic_job(once, new_run_dir(spark, "topic_job")).drop("line")
 
 
 def summary_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,19 +97,21 @@ def summary_legacy_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_console_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Console text of the topic job's emitted summaries, without means."""
-    s = emitted_summaries(records(spark, tables_dir, SENSOR_TOPIC))
-    return s.select("deviceId", "window_start", summary_text_line().alias("line"))
+    """The lines the topic job prints, without means."""
+    summaries = run_topic_job(records(spark, tables_dir, SENSOR_TOPIC), new_run_dir(spark, "topic_job"))
+    return summaries.select("deviceId", "window_start", "line")
 
 
 def summary_topic_records(
     spark: SparkSession, tables_dir: str, output_topic: str = DEFAULT_OUTPUT_TOPIC
 ) -> DataFrame:
-    """Output-topic records of the topic job: key null, value the message bytes, topic."""
-    return topic_records(emitted_summaries(records(spark, tables_dir, SENSOR_TOPIC)), output_topic)
+    """The records the topic job wrote to its output topic: key null, value the message bytes, topic."""
+    out_dir = new_run_dir(spark, "topic_job")
+    run_topic_job(records(spark, tables_dir, SENSOR_TOPIC), out_dir, output_topic)
+    return spark.read.parquet(f"{out_dir}/topic")
 
 
 def summary_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both sink forms of each emitted summary, computed from one summary row."""
-    s = emitted_summaries(records(spark, tables_dir, SENSOR_TOPIC))
-    return s.select("deviceId", "window_start", "message", summary_text_line().alias("line"))
+    """What the two sinks of the topic job received for each emitted summary."""
+    summaries = run_topic_job(records(spark, tables_dir, SENSOR_TOPIC), new_run_dir(spark, "topic_job"))
+    return summaries.select("deviceId", "window_start", "message", "line")

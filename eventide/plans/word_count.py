@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.operators import words
 from eventide.operators.records import deduplicate
 from eventide.plans.common import TEXT_TOPIC, records
+from eventide.session import stage
 from eventide.sinks.console import print_lines
 
 
@@ -22,12 +23,12 @@ def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Printable '(word,count)' line of every word total."""
-    return words.total_lines(words.totals(records(spark, tables_dir, TEXT_TOPIC)))
+    return printed(words.total_lines(words.totals(records(spark, tables_dir, TEXT_TOPIC))), "word_totals")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every processed token with its word's running total and its text line."""
-    return words.running_counts(records(spark, tables_dir, TEXT_TOPIC))
+    """The word-count job: every processed token with its word's running total and its printed line."""
+    return printed(words.running_counts(records(spark, tables_dir, TEXT_TOPIC)), "running_words")
 
 
 def word_totals_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +36,8 @@ def word_totals_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.totals(deduplicate(records(spark, tables_dir, TEXT_TOPIC)))
 
 
-def run_word_count(spark: SparkSession, source: DataFrame, console: bool = True) -> DataFrame:
-    """Run the batch word count and print each result line."""
-    result = words.running_counts(source)
-    if console:
-        print_lines(result.orderBy("partition", "offset", "position"), "line")
-    return result
+def printed(lines: DataFrame, job: str) -> DataFrame:
+    """Compute rows once, into a written table, and print their ``line`` on the workers."""
+    rows = stage(lines, job)
+    print_lines(rows)
+    return rows
