@@ -28,14 +28,6 @@ def deduplicate(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_ID))
 
 
-def with_copy_counts(records: DataFrame) -> DataFrame:
-    """One row per record with ``copies``, the number of rows it had."""
-    others = [c for c in records.columns if c not in RECORD_ID]
-    return records.groupBy(*RECORD_ID).agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    )
-
-
 def invalid_text_records(records: DataFrame) -> DataFrame:
     """Records with no usable line: a null value ('tombstone') or invalid UTF-8 ('invalid_utf8')."""
     reason = F.when(F.col("value").isNull(), F.lit("tombstone")).when(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import decode, records as rec
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC, records
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, stage
 from eventide.sinks.files import write_table
 from eventide.sources.topic import json_messages as classify_json
 from eventide.sources.topic import text_lines
@@ -80,16 +80,16 @@ def text_records_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_sensor_topic(spark: SparkSession, source: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write accepted readings (with event_time) and quarantined rejects under ``out_dir``.
 
-    Returns the two table paths after checking that readings plus quarantine
-    rows equal the input's row count.
+    Every record is decoded once, into a staged table; the two written tables
+    split it by whether a record was rejected. Returns their paths after checking
+    that together they hold as many rows as the input.
     """
-    classified = decode.classify_sensor_records(source, True)
+    classified = stage(decode.classify_sensor_records(source, True), "decoded_records")
     readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
-    readings_df = decode.with_payload_event_time(decode.readings(classified)).drop("record_time")
-    write_table(readings_df, readings_path)
+    write_table(decode.with_payload_event_time(decode.readings(classified)).drop("record_time"), readings_path)
     write_table(decode.rejections(classified), quarantine_path)
-    accepted = spark.read.parquet(readings_path).count()
-    rejected = spark.read.parquet(quarantine_path).count()
+    # Counts of stored tables come from file footers.
+    accepted, rejected = (spark.read.parquet(path).count() for path in (readings_path, quarantine_path))
     total = source.count()
     if accepted + rejected != total:
         raise RuntimeError(f"ingest lost records: {accepted} readings + {rejected} rejects != {total} input rows")
@@ -102,5 +102,3 @@ def sensor_readings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, records(spark, tables_dir, SENSOR_TOPIC), new_run_dir(spark, "sensor_ingest")
     )
     return spark.read.parquet(readings_path)
-
-

@@ -57,14 +57,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+_staged: list[str] = []
+
+
 def stage(df, job: str):
     """Write ``df`` as a table in a fresh folder of the durable root and read it back.
 
     Used where several parts of one plan need the same expensive rows: they
     read the compact written table instead of recomputing it, and lineage is
-    cut at a point that survives executor loss.
+    cut at a point that survives executor loss. :func:`drop_staged` removes the
+    tables once results have been used.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, job)
     df.write.parquet(path)
+    _staged.append(path)
     return spark.read.parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Remove every table this process staged; frames that still read one stop working."""
+    while _staged:
+        remove_folder(spark, _staged.pop())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling code made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

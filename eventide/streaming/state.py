@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import remove_folder
+
 FINISHED_SCHEMA = "attempt string, step bigint"
 
 
@@ -69,8 +71,7 @@ class StepLog:
             f"{self.run_dir}/finished/step={int(step)}")
         for old in [s for s in self._own_state if s < step]:
             for path in self._own_state.pop(old):
-                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+                remove_folder(spark, path)
 
 
 def finished_steps(spark: SparkSession, run_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import pytest
 
+from eventide import session
 from eventide.plans import event_time, file_job, streams, topic_job, validation
 from eventide.plans.common import SENSOR_TOPIC, records
 from eventide.sinks.files import read_hourly_text
@@ -114,6 +115,15 @@ def test_lines_are_printed_whole_on_workers():
     assert done.returncode == 0 and "é" * 3000 in printed and "(a,2)" in printed
 
 
+def test_staged_tables_can_be_dropped(spark):
+    session.drop_staged(spark)
+    staged = session.stage(spark.range(3), "numbers")
+    folder = staged.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    assert staged.count() == 3 and os.path.isdir(folder)
+    session.drop_staged(spark)
+    assert not os.path.exists(folder) and os.path.isdir(os.path.dirname(folder))
+
+
 def test_kafka_options():
     options = kafka_options("b:9092", "in", "group", {"max.poll.records": 5})
     assert options == {"kafka.bootstrap.servers": "b:9092", "subscribe": "in", "startingOffsets": "latest",
