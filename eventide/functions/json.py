@@ -88,20 +88,23 @@ def field_variant(variant: Column | str, name: str) -> Column:
 def lenient_double_of(field: Column | str) -> Column:
     """Lenient double of an extracted field VARIANT; null only when the field is null (absent)."""
     f = _c(field)
-    return F.when(f.isNotNull(), F.coalesce(F.when(reads_as_number(f), F.try_variant_get(f, "$", "double")), F.lit(0.0)))
+    number = F.when(reads_as_number(f), F.try_variant_get(f, "$", "double"))
+    return F.when(f.isNotNull(), F.coalesce(number, F.lit(0.0)))
 
 
 def lenient_long_of(field: Column | str) -> Column:
     """Lenient long of an extracted field VARIANT; null only when the field is null (absent).
 
-    Values go through an exact decimal, so the limits of the 64-bit range hold to the last digit.
+    Anything but a 64-bit integer goes through an exact decimal, so the limits of the
+    range hold to the last digit.
     """
     f = _c(field)
     exact = F.try_variant_get(f, "$", "decimal(38,18)").try_cast("bigint")
-    return F.when(f.isNotNull(), F.coalesce(F.when(reads_as_number(f), exact), F.lit(0).cast("bigint")))
+    number = F.when(F.schema_of_variant(f) == "BIGINT", F.try_variant_get(f, "$", "bigint")).when(
+        reads_as_number(f), exact)
+    return F.when(f.isNotNull(), F.coalesce(number, F.lit(0).cast("bigint")))
 
 
 def reads_as_number(field: Column) -> Column:
-    """True for numbers, booleans and strings that hold a plain number."""
-    text = F.try_variant_get(field, "$", "string")
-    return text.rlike(PLAIN_NUMBER) | F.call_function("schema_of_variant", field).isin("BOOLEAN")
+    """False for strings that hold anything but a plain number; other values convert or give null."""
+    return (F.schema_of_variant(field) != "STRING") | F.try_variant_get(field, "$", "string").rlike(PLAIN_NUMBER)
