@@ -58,11 +58,14 @@ def parse_sealed(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), F.sha2(t, 256), F.lit('"]')))
 
 
+def is_whole(sealed: Column | str, text: Column | str) -> Column:
+    """True when ``text``, parsed by :func:`parse_sealed`, is exactly one JSON value; else false or null."""
+    return F.try_variant_get(_c(sealed), "$[1]", "string") == F.sha2(_c(text), 256)
+
+
 def sealed_value(sealed: Column | str, text: Column | str) -> Column:
     """The VARIANT of ``text`` from :func:`parse_sealed`, or null when it is not one complete JSON value."""
-    s = _c(sealed)
-    whole = F.try_variant_get(s, "$[1]", "string") == F.sha2(_c(text), 256)
-    return F.when(whole, F.try_variant_get(s, "$[0]", "variant"))
+    return F.when(is_whole(sealed, text), F.try_variant_get(_c(sealed), "$[0]", "variant"))
 
 
 def parse_json_bytes(value: Column | str) -> Column:
@@ -77,12 +80,12 @@ def top_level_type(variant: Column | str, text: Column | str) -> Column:
 
 
 def _path(name: str) -> str:
-    return "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
+    return "." + name if name.isidentifier() else "['" + name.replace("'", "\\'") + "']"
 
 
-def field_variant(variant: Column | str, name: str) -> Column:
-    """The exact-case field ``name`` of an object as its own VARIANT; null when absent."""
-    return F.try_variant_get(_c(variant), _path(name), "variant")
+def sealed_field(sealed: Column | str, name: str) -> Column:
+    """The exact-case field ``name`` of a parsed object as its own VARIANT; null when absent."""
+    return F.try_variant_get(_c(sealed), "$[0]" + _path(name), "variant")
 
 
 def lenient_double_of(field: Column | str) -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.json import (
-    field_variant,
     first_char,
+    is_whole,
     lenient_double_of,
     lenient_long_of,
     parse_sealed,
-    sealed_value,
+    sealed_field,
 )
 from eventide.functions.text import utf8_text
 from eventide.functions.time import millis_in_range, millis_to_timestamp
@@ -45,7 +45,7 @@ def parse_payloads(records: DataFrame, fields: tuple[str, ...] = tuple(n for n,
     """Add the parsed payload and each field's own VARIANT, each computed once per row.
 
     Columns added: ``_first`` (the value's first character), ``_sealed``,
-    ``_v`` (the payload VARIANT, null when not one complete UTF-8 JSON value),
+    ``_valid`` (the payload is one complete UTF-8 JSON value),
     ``_object`` (the payload is a JSON object) and ``_f_<name>`` per field
     (null when the key is absent). Later projections only read these columns,
     so the payload is parsed once.
@@ -54,10 +54,10 @@ def parse_payloads(records: DataFrame, fields: tuple[str, ...] = tuple(n for n,
     text = F.col("value").cast("string")
     staged = records.withColumns({"_first": first_char(text), "_sealed": F.when(
         F.call_function("is_valid_utf8", text), parse_sealed(text))})
-    staged = staged.withColumn("_v", sealed_value("_sealed", text))
-    staged = staged.withColumn("_object", F.col("_v").isNotNull() & (F.col("_first") == "{"))
+    staged = staged.withColumn("_valid", F.coalesce(is_whole("_sealed", text), F.lit(False)))
+    staged = staged.withColumn("_object", F.col("_valid") & (F.col("_first") == "{"))
     return staged.withColumns(
-        {f"_f_{name}": F.when(F.col("_object"), field_variant("_v", name)) for name in fields}
+        {f"_f_{name}": F.when(F.col("_object"), sealed_field("_sealed", name)) for name in fields}
     )
 
 
@@ -84,7 +84,7 @@ def classify_sensor_records(
     parsed = parse_payloads(records)
     converted = parsed.withColumns({f"_c_{name}": _convert(name, kind) for name, kind in READING_FIELDS})
 
-    reason = F.when(F.col("value").isNull(), F.lit(TOMBSTONE)).when(F.col("_v").isNull(), F.lit(INVALID_JSON))
+    reason = F.when(F.col("value").isNull(), F.lit(TOMBSTONE)).when(~F.col("_valid"), F.lit(INVALID_JSON))
     reason = reason.when(~F.col("_object"), F.lit(NOT_OBJECT))
     for key in keys:
         reason = reason.when(F.col(f"_f_{key}").isNull(), F.lit(missing_reason(key)))
