@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators import decode, records as rec
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC, records
