@@ -8,9 +8,7 @@ second pass cuts each document at the multiples of ``length`` it crosses.
 
 from __future__ import annotations
 
-import json
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,46 +17,27 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventide.llm.staging import written
 from eventide.session import table_path
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
-# How byte-level BPE splits a text before it merges bytes.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_SPACE = re.compile(r"\s\s")
 
 
-class ByteEncoder:
-    """Token ids of a byte-level BPE tokenizer, read from its JSON file."""
-
-    def __init__(self, tokenizer_file: str):
-        import tiktoken
-
-        with open(tokenizer_file, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        # The vocabulary spells bytes that do not print as the characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte = {chr(b): b for b in plain} | {
-            chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        ranks = {bytes(map(byte.__getitem__, token)): number for token, number in vocabulary.items()
-                 if all(c in byte for c in token)}
-        self.any_text, self.single_spaced = (
-            tiktoken.Encoding(tokenizer_file, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            for pattern in (PIECES, PIECES.replace(r"\s+(?!\S)|", "")))
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit numbers; strings of special tokens are ordinary text."""
-        # The pattern's look-ahead is slow and only matters where white space repeats.
-        encoding = self.any_text if LONG_SPACE.search(text) else self.single_spaced
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+@cache
+def tokenizer_of(tokenizer_file: str) -> Tokenizer:
+    """One tokenizer for all tasks of a Python worker; strings of special tokens are ordinary text."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
-@cache
-def byte_encoder(tokenizer_file: str) -> ByteEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return ByteEncoder(tokenizer_file)
+def text_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    """The text's ids as little-endian 32-bit numbers."""
+    # The batch call is faster, as it does not keep where in the text each token is.
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
 
 def token_runs(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -67,9 +46,9 @@ def token_runs(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = byte_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = tokenizer_of(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [encoder.encode(t.as_py() or "") + end for t in batch.column(1)]
+            ids = [text_ids(tokenizer, t.as_py() or "") + end for t in batch.column(1)]
             sizes = np.array([len(x) // 4 for x in ids], "i8")
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())

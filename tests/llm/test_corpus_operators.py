@@ -85,6 +85,14 @@ def test_pieces_hold_every_id_once(spark):
     assert packing.pack(table(spark, rows).limit(0), TOKENIZER).count() == 0
 
 
+def test_a_million_spaces_are_packed(spark):
+    rows = [(1, " " * 1_000_000 + "a"), (2, "\n" * 1_000_000 + "a")]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    want = {i: len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for i, t in rows}
+    sizes = packing.pack(table(spark, rows), TOKENIZER, length=1 << 18).groupBy("doc_id").agg(F.sum("length"))
+    assert dict(sizes.collect()) == want
+
+
 # Quality rules
 
 def plain_repeats(words):
