@@ -28,14 +28,12 @@ END_ID = 0
 
 @cache
 def tokenizer_of(tokenizer_file: str) -> Tokenizer:
-    """One tokenizer for all tasks of a Python worker; strings of special tokens are ordinary text."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    """One tokenizer for all tasks of a Python worker."""
+    return Tokenizer.from_file(tokenizer_file)
 
 
 def text_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    """The text's ids as little-endian 32-bit numbers."""
+    """The text's ids as little-endian 32-bit numbers; the string of a special token gives that token."""
     # The batch call is faster, as it does not keep where in the text each token is.
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 

@@ -69,7 +69,6 @@ def test_pieces_hold_every_id_once(spark):
     pieces = packing.pack(table(spark, rows).repartition(3), TOKENIZER, length=64)
     got = pieces.collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     want = sorted((i, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes()) for i, t in rows)
     runs, texts = {}, []
     for p in sorted(got, key=lambda p: (p.sequence_id, p.offset)):
