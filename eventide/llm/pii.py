@@ -20,18 +20,20 @@ from eventide.session import table_path
 WOMEN = "Mrs|Ms|Frau|Señora|Madame|Signora|Госпожа"
 MEN = "Mr|Herr|Señor|Monsieur|Signor|Господин"
 TITLE = rf"(?:{WOMEN}|{MEN})\b\.?"
-NAME = r"\p{Lu}\p{Ll}+"
+LETTERS = r"[\p{L}\p{M}]++"
+# A possessive s does not belong to a name.
+JOINED = rf"(?:['’](?=\p{{L}}{{2}})|-){LETTERS}"
+NAME = rf"\p{{Lu}}(?:{LETTERS}(?:{JOINED})*+|(?:{JOINED})++|\.)"
+PARTICLE = "(?:van|von|der|den|de|da|di|del|della|dos|du|la|le|ter|zu|bin|ibn|al|el)"
+TITLED_NAME = rf"{TITLE}(?:(?: {PARTICLE})*+ {NAME})++"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
 IPV4 = rf"(?<!\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
 SECRET = r"[0-9A-Fa-f]{32,128}\b"
-# A given name keeps the space before the next name, which tells it from a lone surname.
-GIVEN_OR_LONE = rf"{TITLE} {NAME}(?: (?={NAME}))?"
-SURNAME = rf"\p{{Lu}}(?<=\b{TITLE} \p{{Lu}}\p{{Ll}}{{1,30}} \p{{Lu}})\p{{Ll}}+"
 # An entity never starts inside a word or number.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((PHONE, IPV4, CARD, SECRET, EMAIL, GIVEN_OR_LONE, SURNAME))})"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((PHONE, IPV4, CARD, SECRET, EMAIL, TITLED_NAME))})"
 # Every entity holds or follows one of these, which are much faster to look for.
 HINTS = ("@", *WOMEN.split("|"), *MEN.split("|"))
 
@@ -50,19 +52,35 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def entity_kind(value: Column) -> Column:
-    """The type of a string that ``ENTITY`` matched; null for digits that are no card number."""
+    """The type of a string that ``ENTITY`` matched; null for digits that are no card number, and "name" for whole names."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), "ip")
             .when(value.rlike(r"^[+(]"), "phone").when(value.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
             .when(value.rlike(r"^[0-9 -]+$"), F.when(F.call_function("luhn_check", digits), "card"))
-            .when(value.rlike(rf"^(?:{WOMEN})\b.* $"), "woman").when(value.rlike(r" $"), "man").otherwise("surname"))
+            .otherwise("name"))
+
+
+def entity_parts(value: Column) -> Column:
+    """What gets a surrogate of its own, as a list of ``kind`` and ``part``; joined, the parts are the value.
+
+    A titled name gives its title, each given name and each surname, with the space or
+    hyphen behind it. Titles, particles and initials have no kind and stay.
+    """
+    kind, words = entity_kind(value), F.split(value, "(?<=[ -])", -1)
+    given = F.when(value.rlike(rf"^(?:{WOMEN})\b"), "woman").otherwise("man")
+
+    def part(word, i):
+        stays = (i == 0) | word.rlike(rf"^(?:{PARTICLE}|\p{{Lu}}\.) ?$")
+        more = F.exists(F.slice(words, i + 1, F.size(words)), lambda later: later.endswith(" "))
+        return F.struct(F.when(~stays, F.when(more, given).otherwise("surname")).alias("kind"), word.alias("part"))
+
+    return F.when(kind == "name", F.transform(words, part)).otherwise(
+        F.array(F.struct(kind.alias("kind"), value.alias("part"))))
 
 
 def entity_core(kind: Column, value: Column) -> Column:
-    """What stays the same however an entity is written: its letters and digits in lower case, or the bare name."""
-    name = F.lower(F.regexp_extract(value, r"(\p{L}+) ?$", 1))
-    return F.when(kind.isin("woman", "man", "surname"), name).when(kind == "ip", value).otherwise(
-        F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")))
+    """What stays the same however an entity is written: its letters and digits in lower case."""
+    return F.when(kind == "ip", value).otherwise(F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")))
 
 
 def each_char(text: Column, change) -> Column:
@@ -118,9 +136,10 @@ def written_like(kind: Column, value: Column, core: Column) -> Column:
         new = F.substring(core, place(i), F.lit(1))
         return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char != F.lower(char), F.upper(new)).otherwise(new)
 
-    before, after = F.regexp_extract(value, r"^(.*?)\p{L}+ ?$", 1), F.regexp_extract(value, r"( ?)$", 1)
-    return F.when(kind == "ip", core).when(
-        kind.isin("woman", "man", "surname"), F.concat(before, F.initcap(core), after)).otherwise(each_char(value, change))
+    name = F.when(value.rlike(r"^\p{Lu}{2,}[ -]?$"), F.upper(core)).when(
+        value.rlike(r"^\p{Lu}"), F.initcap(core)).otherwise(core)
+    return F.when(kind == "ip", core).when(kind.isin("woman", "man", "surname"), F.concat(
+        name, F.regexp_extract(value, "([ -]?)$", 1))).otherwise(each_char(value, change))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -129,9 +148,10 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     A drawn surrogate is taken if no entity of the corpus and no other surrogate of
     its type has it. The others are drawn again until every entity has one of its own.
     """
-    ending = F.when(F.col("kind") == "email", F.length(F.regexp_extract("value", r"\.(\p{L}+)$", 1))).otherwise(0)
-    known = written(values.select("value", entity_kind(F.col("value")).alias("kind")).withColumn(
-        "core", entity_core(F.col("kind"), F.col("value"))).withColumn("ending", ending), "entities")
+    ending = F.when(F.col("kind") == "email", F.length(F.regexp_extract("part", r"\.(\p{L}+)$", 1))).otherwise(0)
+    parts = values.select("value", F.posexplode(entity_parts(F.col("value"))).alias("place", "_part"))
+    known = written(parts.select("value", "place", "_part.*").withColumn(
+        "core", entity_core(F.col("kind"), F.col("part"))).withColumn("ending", ending), "entities")
     cores = written(known.where("kind is not null").groupBy("kind", "core").agg(F.min("ending").alias("ending")),
                     "entity-cores")
     taken, pending, attempt = None, cores, 0
@@ -146,8 +166,10 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         pending = written(cores.join(taken, ["kind", "core"], "left_anti"), "entities-left")
         attempt += 1
     found = known.join(taken, ["kind", "core"], "left")
-    return found.select("value", F.coalesce(written_like(F.col("kind"), F.col("value"), F.col("new")), "value")
-                        .alias("surrogate"))
+    new = F.when(F.col("new").isNull(), F.col("part")).otherwise(
+        written_like(F.col("kind"), F.col("part"), F.col("new"))).alias("new")
+    return found.select("value", F.struct("place", new).alias("_part")).groupBy("value").agg(
+        F.array_join(F.array_sort(F.collect_list("_part"))["new"], "").alias("surrogate"))
 
 
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

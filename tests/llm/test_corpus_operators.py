@@ -172,6 +172,20 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert pii.replace_entities(table(spark, rows).limit(0), "key").count() == 0
 
 
+def test_every_part_of_a_titled_name_changes(spark):
+    rows = [(1, "Mrs Anna Maria Smith"), (2, "Mr McDonald"), (3, "Mrs Anna Smith-Jones"), (4, "Mr O'Brien"), (5, "Herr J. von Smith"),
+            (6, "Mr SMITH"), (7, "Mr Smith's dog"), (8, "Mr Ban Ki-moon"), (9, "4111 1111 1111 1112")]
+    got = dict(pii.replace_entities(table(spark, [(i, f"So {t}, I said.") for i, t in rows]), "key").collect())
+    new = {i: t.removeprefix("So ").removesuffix(", I said.") for i, t in got.items()}
+    for word in ("Anna", "Maria", "Smith", "Donald", "Jones", "Brien", "SMITH", "Ban", "Ki", "moon"):
+        assert not any(word in t.replace("-", " ").split() or word in t and len(word) > 3 for t in new.values()), word
+    anna, maria, smith = new[1].split()[1:]
+    assert anna.endswith("na") and maria.endswith("na") and anna != maria
+    assert new[3].startswith(f"Mrs {anna} {smith}-") and new[5] == f"Herr J. von {smith}"
+    assert new[6] == f"Mr {smith.upper()}" and new[7] == f"Mr {smith}'s dog"
+    assert new[9] == rows[8][1]
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     draw = pii.draw
     monkeypatch.setattr(pii, "draw", lambda key, kind, core, ending, attempt: F.when(
