@@ -28,7 +28,14 @@ PARTICLE = "(?:van|von|der|den|de|da|di|del|della|dos|du|la|le|ter|zu|bin|ibn|al
 TITLED_NAME = rf"{TITLE}(?:(?: {PARTICLE})*+ {NAME})++"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+# Numbers with an area code in brackets, with a country code, and two national forms:
+# three groups as in North America, and groups after a leading 0.
+PHONE = "|".join((
+    r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}(?:[ .-]?\(0\))?(?:[ .-]?\d)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"(?<!\d[.-])(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",
+    r"(?<!\d[.-])0(?:\d(?:[ .-]\d{2}){4}|\d[ .-]\d{4}[ .-]\d{4}|\d{2,4}(?:[ .-]\d{2}){3,4}"
+    r"|\d{2,4}[ ./-]\d{3,4}[ .-]?\d{3,4})(?![.-]?\d)"))
 IPV4 = rf"(?<!\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
 SECRET = r"[0-9A-Fa-f]{32,128}\b"
@@ -55,7 +62,7 @@ def entity_kind(value: Column) -> Column:
     """The type of a string that ``ENTITY`` matched; null for digits that are no card number, and "name" for whole names."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), "ip")
-            .when(value.rlike(r"^[+(]"), "phone").when(value.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
+            .when(value.rlike(rf"^(?:{PHONE})$"), "phone").when(value.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
             .when(value.rlike(r"^[0-9 -]+$"), F.when(F.call_function("luhn_check", digits), "card"))
             .otherwise("name"))
 
@@ -106,7 +113,8 @@ def draw(key: str, kind: Column, core: Column, ending: Column, attempt: int) ->
             chosen = F.when(char.rlike(script[0]), make(*script[1:])).otherwise(chosen)
         return chosen
 
-    kept_start = F.when(kind == "phone", F.greatest(F.length(core) - 10, F.lit(0))).when(kind == "card", 1).otherwise(0)
+    kept_start = F.when(
+        kind == "phone", F.greatest(F.length(core) - 10, core.startswith("0").cast("int"))).when(kind == "card", 1).otherwise(0)
 
     def like(char, i):
         letter = F.when(kind == "secret", pick("abcdef", i)).otherwise(

@@ -186,6 +186,19 @@ def test_every_part_of_a_titled_name_changes(spark):
     assert new[9] == rows[8][1]
 
 
+def test_phone_numbers_change_and_plain_numbers_stay(spark):
+    phones = ["555-123-4567", "555 123-4567", "1-555-123-4567", "06 12 34 56 78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "020 7946 0958",
+              "030 1234567", "02 9374 4000", "+61 2 9374 4000", "+1 609 555 7713", "+16095557714", "(609) 555-7715"]
+    plain = ["2024-01-15", "01-02-2024", "01.02.2024 12:30", "1 000 000", "12 345 678", "1990-1995", "978-3-16-148410-0", "978-316-148-4100",
+             "5551234567", "0.12345678", "3.141 592", "+10 20 30"]
+    rows = list(enumerate(f"at {t}, then" for t in phones + plain))
+    got = dict(pii.replace_entities(table(spark, rows), "key").collect())
+    assert [t for i, t in rows if got[i] == t] == [t for _, t in rows[len(phones):]]
+    for i, old in rows:
+        assert "".join("9" if c.isdigit() else c for c in got[i]) == "".join("9" if c.isdigit() else c for c in old)
+    assert got[3].startswith("at 0")
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     draw = pii.draw
     monkeypatch.setattr(pii, "draw", lambda key, kind, core, ending, attempt: F.when(
