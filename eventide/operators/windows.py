@@ -12,8 +12,10 @@ its many windows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from math import gcd
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,3 +138,65 @@ def apply_window_function(
         "window_end",
         *[fn(F.col("readings")).alias(name) for name, fn in functions.items()],
     )
+
+
+RowFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def apply_to_window_rows(
+    readings: DataFrame,
+    function: RowFunction,
+    schema: str,
+    key: str = "deviceId",
+    order: Sequence[str] = ("event_time", "partition", "offset"),
+) -> DataFrame:
+    """Apply a caller-supplied Python function to each window's rows; it may return any number of rows.
+
+    ``function`` gets one window after the other, each as Arrow batches of the
+    columns of ``readings`` in the given ``order``, and yields batches with the
+    columns of ``schema``. Only one batch is in memory at a time, so a window may hold
+    more rows than a task could. Use :func:`apply_window_function` for what Spark
+    expressions can say.
+    """
+    window = [key, "window_start", "window_end"]
+
+    def one_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batches)
+
+    # Grouping keeps the order inside a group when the rows already come sorted by its key.
+    ordered = readings.repartition(*window).sortWithinPartitions(*window, *order)
+    return ordered.groupBy(*window).applyInArrow(one_window, schema)
+
+
+def sliding_means(readings: DataFrame, size_ms: int, step_ms: int, key: str = "deviceId") -> DataFrame:
+    """Count and means per key over windows of ``size_ms`` that start at every multiple of ``step_ms``.
+
+    ``readings`` needs event_ms, the key, temperature and humidity. Rows are first
+    summed in panes, the longest stretches that no window cuts, and only panes are
+    copied into the windows that overlap there.
+    """
+    pane_ms = gcd(size_ms, step_ms)
+    panes = readings.groupBy(key, window_start_millis("event_ms", pane_ms).alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("t"), F.sum("humidity").alias("h"))
+    last = window_start_millis("pane", step_ms)
+    # The first window still ends at or after the pane's end.
+    first = -window_start_millis(F.lit(size_ms - pane_ms) - F.col("pane"), step_ms)
+    starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step_ms)))).alias("start")
+    return panes.select(key, starts, "n", "t", "h").groupBy(key, "start").agg(
+        F.sum("n").alias("count"), F.sum("t").alias("t"), F.sum("h").alias("h")).select(
+        key, F.timestamp_millis("start").alias("window_start"),
+        F.timestamp_millis(F.col("start") + size_ms).alias("window_end"), "count",
+        (F.col("t") / F.col("count")).alias("avgTemperatures"), (F.col("h") / F.col("count")).alias("avgHumidity"))
+
+
+def sessions(readings: DataFrame, gap_ms: int, key: str = "deviceId") -> DataFrame:
+    """Count and means per key and session: readings that follow one another by less than ``gap_ms``.
+
+    ``session_start`` and ``session_end`` are the times of the first and the last reading (``event_time``).
+    """
+    # Spark joins readings that are exactly the length of a session apart.
+    session = F.session_window("event_time", f"{gap_ms * 1000 - 1} microseconds")
+    return readings.groupBy(key, session).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("count"), (F.sum("temperature") / F.count(F.lit(1))).alias("avgTemperatures"),
+        (F.sum("humidity") / F.count(F.lit(1))).alias("avgHumidity")).drop("session_window")

@@ -16,7 +16,7 @@ from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC
 from eventide.plans.event_time import SAMPLE_FUNCTIONS
 from eventide.session import configure, new_run_dir, table_path
 from eventide.sources.topic import kafka_options, read_kafka_stream, read_records, read_records_stream
-from eventide.streaming import sensor_windows, words
+from eventide.streaming import sensor_windows, silences, words
 from eventide.streaming.state import read_output
 
 SUMMARY_COLUMNS = [
@@ -101,6 +101,20 @@ def sensor_windows_file_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return sensor_windows.read_lines(spark, run_dir)
 
 
+def run_silence_stream(spark: SparkSession, source: str, run_dir: str | None = None, timeout_ms: int = 300_000,
+                       max_files_per_trigger: int | None = None) -> str:
+    """Watch ``source`` for silent devices to the end of its input; returns the run folder."""
+    configure(spark)
+    run_dir = run_dir or new_run_dir(spark, "silent_devices")
+    silences.start(read_records_stream(spark, source, max_files_per_trigger), run_dir, timeout_ms).awaitTermination()
+    return run_dir
+
+
+def silent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of more than five minutes of a sensor device, as reported at the end of the stream."""
+    return silences.read_silences(spark, run_silence_stream(spark, table_path(tables_dir, SENSOR_TOPIC)))
+
+
 def run_word_stream(
     spark: SparkSession, source: str, kind: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> str:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # common JSON readers do, instead of rejecting the whole document.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Sessions are merged where they are read first, so a busy device is not one task's work.
+    "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

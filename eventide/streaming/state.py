@@ -10,6 +10,8 @@ replays it after a restart.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from eventide.session import remove_folder
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FINISHED_SCHEMA = "attempt string, step bigint"
 
 
@@ -74,6 +78,29 @@ class StepLog:
                 remove_folder(spark, path)
 
 
+def log_changes(run_dir: str, name: str):
+    """A ``foreachBatch`` function that adds what each step changed to the output table ``name``."""
+    log = StepLog(run_dir)
+
+    def step(changed: DataFrame, number: int) -> None:
+        # Always read the changes: doing so updates Spark's own state, also in a replay.
+        log.add(changed, name, number)
+        if not log.finished(changed.sparkSession, number):
+            log.finish(changed.sparkSession, number)
+    return step
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries that start inside keep Spark's own state on local disk with a durable copy, so it may outgrow memory."""
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, store)
+
+
 def finished_steps(spark: SparkSession, run_dir: str) -> DataFrame:
     """(attempt, step) of every finished step, over all runs."""
     return spark.read.schema(FINISHED_SCHEMA).parquet(f"{run_dir}/finished")

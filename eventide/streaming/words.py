@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.format import word_count_line
 from eventide.operators.words import running_counts, tokens, totals
-from eventide.streaming.state import StepLog, finished_steps, read_output
+from eventide.streaming.state import StepLog, disk_backed_state, finished_steps, log_changes, read_output
 
 TOTALS_SCHEMA = "word string, count bigint"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _continue_running(run_dir: str):
@@ -55,17 +53,6 @@ def totals_stream(records_stream: DataFrame) -> DataFrame:
     return tokens(records_stream).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def _log_updates(run_dir: str):
-    log = StepLog(run_dir)
-
-    def step(changed: DataFrame, number: int) -> None:
-        # Always read the changed totals: doing so updates Spark's own state, also in a replay.
-        log.add(changed, "updates", number)
-        if not log.finished(changed.sparkSession, number):
-            log.finish(changed.sparkSession, number)
-    return step
-
-
 def _merge_totals(run_dir: str):
     log = StepLog(run_dir)
 
@@ -90,20 +77,15 @@ def start_totals(stream: DataFrame, run_dir: str, upsert: bool = False, availabl
 
     Word totals are kept in Spark's disk-backed state store, so they may outgrow memory.
     """
-    spark = stream.sparkSession
-    store = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
     writer = (
         totals_stream(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(_merge_totals(run_dir) if upsert else _log_updates(run_dir))
+        .foreachBatch(_merge_totals(run_dir) if upsert else log_changes(run_dir, "updates"))
         .option("checkpointLocation", f"{run_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    try:
+    with disk_backed_state(stream.sparkSession):
         return writer.start()  # the query keeps the settings it starts with
-    finally:
-        spark.conf.set(STATE_STORE, store)
 
 
 def read_running(spark: SparkSession, run_dir: str) -> DataFrame:
