@@ -18,6 +18,7 @@ from math import gcd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.functions.time import window_start_millis
 
@@ -158,14 +159,26 @@ def apply_to_window_rows(
     more rows than a task could. Use :func:`apply_window_function` for what Spark
     expressions can say.
     """
-    window = [key, "window_start", "window_end"]
+    return apply_in_order(readings, [key, "window_start", "window_end"], order, function, schema)
 
-    def one_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batches)
+
+def apply_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: RowFunction,
+                   schema: str | StructType) -> DataFrame:
+    """Apply ``function`` to the rows of each group of ``keys``, which it gets as Arrow batches in the given order."""
+    def one_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(in_utc, function(batches))
 
     # Grouping keeps the order inside a group when the rows already come sorted by its key.
-    ordered = readings.repartition(*window).sortWithinPartitions(*window, *order)
-    return ordered.groupBy(*window).applyInArrow(one_window, schema)
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.groupBy(*keys).applyInArrow(one_group, schema)
+
+
+def in_utc(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The same instants named in UTC, as Spark takes them back, and not in the session's time zone."""
+    for place, field in enumerate(batch.schema):
+        if pa.types.is_timestamp(field.type) and field.type.tz:
+            batch = batch.set_column(place, field.name, batch.column(place).cast(pa.timestamp("us", "UTC")))
+    return batch
 
 
 def sliding_means(readings: DataFrame, size_ms: int, step_ms: int, key: str = "deviceId") -> DataFrame:

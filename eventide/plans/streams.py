@@ -88,6 +88,12 @@ def sensor_windows_topic_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return topic_stream_summaries(spark, run_dir)
 
 
+def sensor_windows_idle_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic job as a stream in which partitions silent for over a minute hold no window back."""
+    run_dir = run_sensor_stream(spark, table_path(tables_dir, SENSOR_TOPIC), sensor_windows.TOPIC_JOB_SKIPPING_IDLE)
+    return topic_stream_summaries(spark, run_dir).drop("message")
+
+
 def window_function_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three sample window functions applied to every window the topic stream closes."""
     job = replace(sensor_windows.TOPIC_JOB, functions=SAMPLE_FUNCTIONS)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.format import summary_json_message, summary_text_line
-from eventide.operators import decode, lateness, windows
+from eventide.operators import decode, idle, lateness, windows
 from eventide.operators.watermark import preceding_max
 from eventide.plans.common import (
     FILE_JOB_DELAY_MS,
@@ -37,6 +37,7 @@ from eventide.sinks.topic import DEFAULT_OUTPUT_TOPIC, topic_records, write_kafk
 from eventide.streaming.state import StepLog, finished_steps, read_output
 
 PARTITIONS_SCHEMA = "partition int, base_max bigint"
+ARRIVALS_SCHEMA = f"{idle.PROGRESS}, low bigint"
 ROWS_SCHEMA = (
     "deviceId bigint, window_start timestamp, window_end timestamp, partition int, offset bigint, "
     "event_time timestamp, temperature double, humidity double"
@@ -60,7 +61,8 @@ class WindowJob:
     that one which starts late cannot add rows to a window already emitted.
     ``functions``: named window functions (see
     :func:`eventide.operators.windows.apply_window_function`) to apply to every
-    closed window; needs ``keep_lists``.
+    closed window; needs ``keep_lists``. ``idle_ms``: partitions without a record
+    for longer than this hold no window back (see :mod:`eventide.operators.idle`).
     """
 
     window_ms: int
@@ -73,19 +75,43 @@ class WindowJob:
     hourly_lines: bool = False
     partitions: frozenset[int] = frozenset()
     functions: Mapping[str, windows.WindowFunction] | None = None
+    idle_ms: int | None = None
 
 
 TOPIC_JOB = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, payload_time=True)
+TOPIC_JOB_SKIPPING_IDLE = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, payload_time=True, console=True, idle_ms=60_000)
 TOPIC_JOB_CONSTANT_STATE = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, payload_time=True, keep_lists=False)
 FILE_JOB = WindowJob(FILE_JOB_WINDOW_MS, FILE_JOB_DELAY_MS, payload_time=False, output_topic=None, hourly_lines=True)
 
 
-def _kept(classified: DataFrame, base: DataFrame, job: WindowJob) -> DataFrame:
-    """Accepted readings of this step that are not late, with their windows."""
+def _timed(classified: DataFrame, base: DataFrame, job: WindowJob) -> DataFrame:
+    """Accepted readings of this step with their windows, and whether they are late in their partition."""
     marked = preceding_max(classified, "event_ms", "_ahead", base=base).where(F.col("reason").isNull())
     marked = windows.assign_windows(marked, "event_ms", job.window_ms).withColumn(
         "event_time", F.timestamp_millis("event_ms"))
-    return marked.where(~lateness.is_late(watermark_ms=F.col("_ahead") - F.lit(job.delay_ms)))
+    return marked.withColumn("late", lateness.is_late(watermark_ms=F.col("_ahead") - F.lit(job.delay_ms)))
+
+
+def _without_idle(timed: DataFrame, step: int, log: StepLog, job: WindowJob) -> tuple[DataFrame, int | None]:
+    """Readings that are also late where idle partitions don't count, and the watermark after this step."""
+    spark = timed.sparkSession
+    # One row per topic partition.
+    rows = log.state(spark, "arrivals", step - 1, ARRIVALS_SCHEMA).collect()
+    before = idle.Progress({r.partition: (r.reached, r.arrived) for r in rows}, rows[0].low) if rows else None
+    timed = timed.withColumn("record_ms", F.unix_millis("record_time"))
+    known = idle.known_partitions(timed, job.partitions, before)
+    if known:
+        timed = idle.with_low_watermark(timed, known, job.idle_ms).persist()
+        timed = timed.withColumn("late", F.col("late") | lateness.is_late(watermark_ms="low_ms"))
+        moved = {r.partition: (r.reached, r.arrived) for r in timed.groupBy("partition").agg(
+            F.max("event_ms").alias("reached"), F.max("arrival_ms").alias("arrived")).collect()}
+        lows = timed.agg(F.max("low_ms")).first()[0]
+        reached = {p: (max((x for x in (moved.get(p, at)[0], at[0]) if x is not None), default=None),
+                       moved.get(p, at)[1]) for p, at in known.partitions.items()}
+        known = idle.Progress(reached, known.low if lows is None else lows).at_end(job.idle_ms)
+    after = [(p, *at, known.low) for p, at in known.partitions.items()] if known else []
+    log.save_state(spark.createDataFrame(after, ARRIVALS_SCHEMA), "arrivals", step)
+    return timed, known and known.low
 
 
 def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
@@ -105,7 +131,10 @@ def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> No
     event_ms = F.col("timestamp") if job.payload_time else F.unix_millis("record_time")
     classified = classified.withColumn("event_ms", event_ms).persist()
     before = log.state(spark, "partitions", step - 1, PARTITIONS_SCHEMA)
-    kept = _kept(classified, before, job).select(*ROW_COLUMNS).persist()
+    timed = _timed(classified, before, job)
+    if job.idle_ms is not None:
+        timed, low = _without_idle(timed, step, log, job)
+    kept = timed.where(~F.col("late")).select(*ROW_COLUMNS).persist()
     try:
         maxima = classified.where(F.col("event_ms").isNotNull()).groupBy("partition").agg(
             F.max("event_ms").alias("base_max"))
@@ -115,6 +144,8 @@ def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> No
         reached = {r.partition: r.base_max for r in log.state(spark, "partitions", step, PARTITIONS_SCHEMA).collect()}
         complete = reached and job.partitions <= reached.keys()
         watermark = min(reached.values()) - job.delay_ms if complete else None
+        if job.idle_ms is not None:
+            watermark = low
 
         if job.keep_lists:
             open_rows = log.state(spark, "windows", step - 1, ROWS_SCHEMA).unionByName(kept)

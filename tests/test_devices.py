@@ -60,6 +60,17 @@ def test_window_function_gets_ordered_batches(spark):
     assert sorted(map(tuple, got)) == [(1666, True)] * 2
 
 
+def test_times_in_any_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = spark.createDataFrame([(1, 5)], "deviceId int, ms long").select(
+            "deviceId", *[F.timestamp_millis("ms").alias(c) for c in ("window_start", "window_end", "event_time")])
+        got = windows.apply_to_window_rows(rows, lambda batches: batches, rows.schema, order=["event_time"])
+        assert [r[1:] for r in rows_of(got)] == [(5, 5, 5)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def means(rows):
     return len(rows), sum(r[3] for r in rows) / len(rows), sum(r[4] for r in rows) / len(rows)
 
