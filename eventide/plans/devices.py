@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import windows
+from eventide.operators import quantiles, windows
 from eventide.operators.asof import latest_at
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, records
 from eventide.plans.event_time import payload_time_readings, record_time_readings
-
-HOUR_MS = 3_600_000
+from eventide.session import stage
 
 
 def moved_readings(temperature: float = 1.0, humidity: float = 5.0) -> windows.RowFunction:
@@ -33,7 +32,7 @@ def moved_readings(temperature: float = 1.0, humidity: float = 5.0) -> windows.R
 
 def readings_thinned(spark: SparkSession, tables_dir: str, temperature: float = 1.0, humidity: float = 5.0) -> DataFrame:
     """Sensor readings for long-term storage: per device and hour, only those that moved noticeably."""
-    readings = payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC), HOUR_MS).select(
+    readings = payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC), quantiles.HOUR_MS).select(
         "partition", "offset", "deviceId", "event_time", "temperature", "humidity", "window_start", "window_end")
     thin = moved_readings(temperature, humidity)
 
@@ -66,3 +65,10 @@ def gateway_reading_at_sensor_time(spark: SparkSession, tables_dir: str) -> Data
         "partition", "offset", "deviceId", "event_time", "temperature", "humidity",
         F.col("latest.event_time").alias("gateway_time"), F.col("latest.temperature").alias("gateway_temperature"),
         F.col("latest.humidity").alias("gateway_humidity"))
+
+
+def temperature_day_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature quantiles per device from the start of each day to every hour, from stored hourly summaries."""
+    readings = payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC))
+    summaries = stage(quantiles.hourly_summaries(readings), "temperature_summaries")
+    return quantiles.day_to_date(summaries, 0.05, 0.5, 0.95)

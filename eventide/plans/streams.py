@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC
 from eventide.plans.event_time import SAMPLE_FUNCTIONS
 from eventide.session import configure, new_run_dir, table_path
 from eventide.sources.topic import kafka_options, read_kafka_stream, read_records, read_records_stream
-from eventide.streaming import sensor_windows, silences, words
+from eventide.streaming import archive, sensor_windows, silences, words
 from eventide.streaming.state import read_output
 
 SUMMARY_COLUMNS = [
@@ -121,6 +122,21 @@ def silent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silences.read_silences(spark, run_silence_stream(spark, table_path(tables_dir, SENSOR_TOPIC)))
 
 
+def run_archive_stream(spark: SparkSession, sources: Iterable[str], run_dir: str | None = None) -> str:
+    """Archive the records of all ``sources`` to the end of their input; returns the run folder."""
+    configure(spark)
+    run_dir = run_dir or new_run_dir(spark, "topic_archive")
+    stream = reduce(DataFrame.unionByName, [read_records_stream(spark, source) for source in sources])
+    archive.start(stream, run_dir).awaitTermination()
+    return run_dir
+
+
+def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive of all three topics: every record once, as stored, with its hour."""
+    sources = [table_path(tables_dir, name) for name in (SENSOR_TOPIC, GATEWAY_TOPIC, TEXT_TOPIC)]
+    return archive.read_archive(spark, run_archive_stream(spark, sources))
+
+
 def run_word_stream(
     spark: SparkSession, source: str, kind: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> str:

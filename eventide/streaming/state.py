@@ -65,6 +65,11 @@ class StepLog:
         """Write rows of ``step`` to the output table ``name``."""
         df.write.parquet(f"{self.run_dir}/{name}/step={int(step)}/attempt={self._attempt(step)}")
 
+    def add_folders(self, df: DataFrame, name: str, step: int, folders: list[str]) -> None:
+        """Write rows of ``step`` to ``name`` in folders named by the columns ``folders``, then by attempt."""
+        df.withColumn("attempt", F.lit(self._attempt(step))).hint("rebalance", *folders).write.mode(
+            "append").partitionBy(*folders, "attempt").parquet(f"{self.run_dir}/{name}")
+
     def add_lines(self, df: DataFrame, folder: str, step: int) -> None:
         """Write the text lines of ``step`` into ``folder``, in a folder of its own."""
         df.write.text(f"{self.run_dir}/{folder}/{self._attempt(step)}")

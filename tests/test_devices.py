@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import windows
+from eventide.operators import quantiles, windows
 from eventide.operators.asof import latest_at
 from eventide.plans import devices
 from tests import brute
@@ -136,3 +136,35 @@ def test_latest_at_any_bucket_size(spark, bucket_ms):
     got = latest_at(rows, others, "k", "ms", ["o"], ["v"], bucket_ms=bucket_ms).select("k", "ms", "latest.v").collect()
     assert Counter(map(tuple, got)) == Counter(
         [(1, -6, None), (1, -5, "a"), (1, 6, "a"), (1, 7, "c"), (1, 7, "c"), (1, 900, "c"), (2, 9, None), (None, 3, "d")])
+
+
+def within_error(value, rank, values):
+    """At most 2 % of the rows off the exact rank, and a value that occurs."""
+    return (value in values and sum(v < value for v in values) <= (rank + 0.02) * len(values)
+            and sum(v <= value for v in values) >= (rank - 0.02) * len(values))
+
+
+def test_temperature_day_to_date(spark, tables, sensor):
+    got = {r[:2]: r[2:] for r in rows_of(devices.temperature_day_to_date(spark, tables))}
+    hours = {(r["deviceId"], r["timestamp"] // 3_600_000 * 3_600_000) for r in sensor}
+    assert got.keys() == hours
+    temperatures = defaultdict(list)
+    for r in sensor:
+        temperatures[r["deviceId"]].append((r["timestamp"], r["temperature"]))
+    for (device, hour), (n, *values) in got.items():
+        day = [t for ms, t in temperatures[device] if hour // 86_400_000 * 86_400_000 <= ms < hour + 3_600_000]
+        assert n == len(day) and all(within_error(v, q, day) for v, q in zip(values, (0.05, 0.5, 0.95)))
+
+
+def test_quantiles_of_any_hours(spark):
+    rows = spark.range(200_000).select((F.col("id") % 2).alias("deviceId"), (F.col("id") * 100).alias("event_ms"),
+                                       F.pmod(F.xxhash64("id"), F.lit(5000)).cast("double").alias("temperature"))
+    summaries = quantiles.hourly_summaries(rows)
+    assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 20_000
+    some = F.hour("hour_start").isin(0, 2, 5)
+    values = defaultdict(list)
+    for device, temperature in rows.where(F.hour(F.timestamp_millis("event_ms")).isin(0, 2, 5)).select(
+            "deviceId", "temperature").collect():
+        values[device].append(temperature)
+    for device, n, p10, p90 in quantiles.span_quantiles(summaries.where(some), 0.1, 0.9).collect():
+        assert n == len(values[device]) and within_error(p10, 0.1, values[device]) and within_error(p90, 0.9, values[device])

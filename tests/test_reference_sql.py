@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.plans import event_time, offsets, validation
+from eventide.plans import event_time, offsets, streams, validation
 from eventide.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -18,6 +18,7 @@ QUERIES = {
     "event_time_record": event_time.event_time_record,
     "watermark_bounded": event_time.watermark_bounded,
     "resume_from_committed_offsets": offsets.resume_from_committed_offsets,
+    "topic_archive": streams.topic_archive,
 }
 TABLES = ("sensor_records", "gateway_records", "text_records", "consumer_offsets")
 
