@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm import exact_dedup, packing, pii, quality, simhash
-from eventide.llm.staging import written
-from eventide.session import table_path
+from eventide.session import new_run_dir, table_path, temporary_tables
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +45,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a tables folder, each written before the next one reads it."""
+    """Apply all stages to the documents of a tables folder, each written before the next one reads it.
+
+    Tables that a stage needed on its way are removed once its result is written.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), f"corpus-{name}")
+        path = new_run_dir(spark, f"corpus-{name}")
+        with temporary_tables(spark):
+            stage(spark, docs, tables_dir).write.option("compression", "zstd").parquet(path)
+        docs = spark.read.parquet(path)
     return docs

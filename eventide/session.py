@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,10 +75,26 @@ def stage(df, job: str):
     spark = df.sparkSession
     path = new_run_dir(spark, job)
     df.write.parquet(path)
-    _staged.append(path)
+    mark_staged(path)
     return spark.read.parquet(path)
 
 
+def mark_staged(path: str) -> None:
+    """Let :func:`drop_staged` and :func:`temporary_tables` remove a table that this process has just written."""
+    _staged.append(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends; results must have been written by then."""
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        while len(_staged) > before:
+            remove_folder(spark, _staged.pop())
+
+
 def drop_staged(spark: SparkSession) -> None:
     """Remove every table this process staged; frames that still read one stop working."""
     while _staged:
