@@ -9,6 +9,7 @@ second pass cuts each document at the multiples of ``length`` it crosses.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,16 +27,66 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 
 
-@cache
-def tokenizer_of(tokenizer_file: str) -> Tokenizer:
-    """One tokenizer for all tasks of a Python worker."""
-    return Tokenizer.from_file(tokenizer_file)
+# Words that a Python worker remembers, and the longest one it does: some 200 MB.
+KNOWN_WORDS = 1 << 20
+KNOWN_LETTERS = 40
+SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)")
+
 
+class WordTokenizer:
+    """Encodes texts word by word and remembers the ids of words.
+
+    For byte-level BPE tokenizers that split text as GPT-2 does: a space belongs to what
+    follows it, so a text can be cut before every space that has no white space behind it.
+    """
 
-def text_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    """The text's ids as little-endian 32-bit numbers; the string of a special token gives that token."""
-    # The batch call is faster, as it does not keep where in the text each token is.
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), "i8")
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.sizes[number] = len(token)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        # The batch call is faster, as it does not keep where in the text each token is.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def text_ids(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit numbers; the string of a special token gives that token."""
+        if any(token in text for token in self.special):
+            return self.encode(text).tobytes()
+        words = cut_words(text)
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        if new:
+            # One call encodes all new words; the bytes that tokens stand for tell where each word ends.
+            ids = self.encode("".join(new))
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(word.encode()) for word in new])) + 1
+            ids = ids.tobytes()
+            self.known.update(zip(new, [ids[4 * a:4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
+        found = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > KNOWN_LETTERS:
+                del self.known[word]
+        return found
+
+
+def cut_words(text: str) -> list[str]:
+    """The text cut before each space that has something other than white space behind it."""
+    if "\0" not in text and not SPACE_BEFORE_SPACE.search(text):
+        words = text.replace(" ", "\0 ").split("\0")
+    else:
+        words = re.split(r"(?= \S)", text)
+    return words if words[0] else words[1:]
+
+
+@cache
+def tokenizer_of(tokenizer_file: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(tokenizer_file)
 
 
 def token_runs(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -46,7 +97,7 @@ def token_runs(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, before = tokenizer_of(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [text_ids(tokenizer, t.as_py() or "") + end for t in batch.column(1)]
+            ids = [tokenizer.text_ids(t.as_py() or "") + end for t in batch.column(1)]
             sizes = np.array([len(x) // 4 for x in ids], "i8")
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
