@@ -63,12 +63,14 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     digests = docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("text_sha256"))
     winners = written(frequent_winners(written(digests, "text-digests")), "frequent-texts").select(
-        F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"), F.lit(True).alias("_frequent"))
-    left = docs.withColumn("_digest", text_digest(F.col(text_col))).join(F.broadcast(winners), "_digest", "left")
-    left = left.where(F.col("_frequent").isNull() | F.col(id_col).eqNullSafe(F.col("_keep")))
-    order = Window.partitionBy("_digest").orderBy(F.col(id_col).desc_nulls_last())
-    return left.withColumn("_place", F.row_number().over(order)).where("_place = 1").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+        F.col("text_sha256").alias("digest"), "keep_id", F.lit(True).alias("frequent"))
+    # Rows travel as one column, so their columns may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
+                       text_digest(F.col(text_col)).alias("digest"))
+    left = rows.join(F.broadcast(winners), "digest", "left").where(
+        F.col("frequent").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
+    order = Window.partitionBy("digest").orderBy(F.col("id").desc_nulls_last())
+    return left.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

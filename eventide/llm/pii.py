@@ -44,6 +44,9 @@ ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((PHONE, IPV4, CARD, SECRET, EMAIL,
 # Every entity holds or follows one of these, which are much faster to look for.
 HINTS = ("@", *WOMEN.split("|"), *MEN.split("|"))
 
+# Surrogates that one task draws.
+DRAWN_ROWS = 2000
+
 # For each script: a letter test, its consonants and vowels, and the endings of
 # made-up women's names, men's names and surnames.
 SCRIPTS = (
@@ -97,7 +100,11 @@ def each_char(text: Column, change) -> Column:
 
 
 def draw(key: str, kind: Column, core: Column, ending: Column, attempt: int) -> Column:
-    """A surrogate core; each ``attempt`` gives another one. ``ending`` is how many last characters to keep."""
+    """A surrogate core; each ``attempt`` gives another one. ``ending`` is how many last characters to keep.
+
+    Later attempts make longer names and e-mail addresses, so there are always enough of
+    them. Values of all other kinds have at least eight digits to vary.
+    """
     seed = F.concat_ws("|", F.lit(key), kind, core, F.lit(attempt))
     stream = F.concat(*[F.sha2(F.concat(F.lit(key), F.sha2(F.concat(seed, F.lit(f"|{k}")), 256)), 256) for k in range(4)])
 
@@ -126,28 +133,34 @@ def draw(key: str, kind: Column, core: Column, ending: Column, attempt: int) ->
     body = F.substring(same_form, F.lit(1), F.length(core) - 1)
     card = F.concat(body, F.filter(F.array(*[F.lit(str(d)) for d in range(10)]),
                                    lambda d: F.call_function("luhn_check", F.concat(body, d)))[0])
-    # Later attempts make longer names, so there are always enough of them.
+    longer = F.concat(*[pick("bdfgklmnprstvz", F.lit(200 + k)) for k in range(attempt)], F.lit(""), same_form)
     name = by_script(core, lambda consonants, vowels, woman, man, surname: F.concat(
         *[pick(letters, F.lit(2 * k + j)) for k in range(2 + attempt) for j, letters in enumerate((consonants, vowels))],
         F.when(kind == "woman", woman).when(kind == "man", man).otherwise(surname)))
     address = F.concat_ws(".", *[number(F.lit(k)).cast("string") for k in range(4)])
     return F.when(kind == "ip", address).when(kind == "card", card).when(
-        kind.isin("woman", "man", "surname"), name).otherwise(same_form)
+        kind.isin("woman", "man", "surname"), name).when(kind == "email", longer).otherwise(same_form)
 
 
 def written_like(kind: Column, value: Column, core: Column) -> Column:
-    """Write a surrogate core with the separators and capitals of the original value."""
+    """Write a surrogate core with the separators and capitals of the original value.
+
+    Letters that an e-mail address has got in addition come first.
+    """
+    more = F.greatest(F.length(core) - F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")), F.lit(0))
+
     def place(i):
         return F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
 
     def change(char, i):
-        new = F.substring(core, place(i), F.lit(1))
+        new = F.substring(core, more + place(i), F.lit(1))
         return F.when(~char.rlike(r"[\p{L}\p{N}]"), char).when(char != F.lower(char), F.upper(new)).otherwise(new)
 
     name = F.when(value.rlike(r"^\p{Lu}{2,}[ -]?$"), F.upper(core)).when(
         value.rlike(r"^\p{Lu}"), F.initcap(core)).otherwise(core)
     return F.when(kind == "ip", core).when(kind.isin("woman", "man", "surname"), F.concat(
-        name, F.regexp_extract(value, "([ -]?)$", 1))).otherwise(each_char(value, change))
+        name, F.regexp_extract(value, "([ -]?)$", 1))).otherwise(
+        F.concat(F.substring(core, F.lit(1), more), each_char(value, change)))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -163,8 +176,9 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     cores = written(known.where("kind is not null").groupBy("kind", "core").agg(F.min("ending").alias("ending")),
                     "entity-cores")
     taken, pending, attempt = None, cores, 0
-    while attempt == 0 or not pending.isEmpty():
-        drawn = pending.withColumn("new", draw(key, F.col("kind"), F.col("core"), F.col("ending"), attempt))
+    while left := pending.count():
+        # Rows are short, but drawing takes long.
+        drawn = pending.repartition(-(-left // DRAWN_ROWS)).withColumn("new", draw(key, F.col("kind"), F.col("core"), F.col("ending"), attempt))
         free = drawn.groupBy("kind", "new").agg(F.min("core").alias("core")).join(
             cores.select("kind", F.col("core").alias("new")), ["kind", "new"], "left_anti")
         if taken is not None:
@@ -173,7 +187,8 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         taken = written(free if taken is None else taken.unionByName(free), "surrogates")
         pending = written(cores.join(taken, ["kind", "core"], "left_anti"), "entities-left")
         attempt += 1
-    found = known.join(taken, ["kind", "core"], "left")
+    found = known.join(taken, ["kind", "core"], "left") if taken is not None else known.withColumn(
+        "new", F.lit(None).cast("string"))
     new = F.when(F.col("new").isNull(), F.col("part")).otherwise(
         written_like(F.col("kind"), F.col("part"), F.col("new"))).alias("new")
     return found.select("value", F.struct("place", new).alias("_part")).groupBy("value").agg(
@@ -187,20 +202,22 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     stay, repeated rows change alike, and an empty table stays empty.
     """
     text = F.col(text_col)
-    columns = [F.col(f"`{c}`") for c in docs.columns]
     hinted = reduce(Column.__or__, map(text.contains, HINTS), text.rlike("[0-9]"))
     has_entity = F.coalesce(hinted & text.rlike(ENTITY), F.lit(False))
-    found = docs.where(has_entity).withColumn("_found", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    # Rows travel as one column, so their columns may have any names.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    found = docs.where(has_entity).select(row, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"))
     # Texts with the same entities in the same order share one row here.
-    lists = written(found.select("_found").distinct(), "entity-lists")
-    values = lists.select(F.explode("_found").alias("value")).distinct()
-    placed = lists.select("_found", F.posexplode("_found").alias("place", "value")).join(surrogates(values, key), "value")
-    new = placed.groupBy("_found").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("_new"))
-    between = F.split(text, ENTITY, -1)
+    lists = written(found.select("found").distinct(), "entity-lists")
+    values = lists.select(F.explode("found").alias("value")).distinct()
+    placed = lists.select("found", F.posexplode("found").alias("place", "value")).join(surrogates(values, key), "value")
+    new = placed.groupBy("found").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
+    between = F.split(F.col("row")[text_col], ENTITY, -1)
     changed = F.array_join(F.transform(between, lambda part, i: F.concat(
-        part, F.coalesce(F.get(F.col("_new.surrogate"), i), F.lit("")))), "")
-    replaced = found.join(new, "_found").withColumn(text_col, changed).select(*columns)
-    return docs.where(~has_entity).select(*columns).unionByName(replaced)
+        part, F.coalesce(F.get(F.col("new.surrogate"), i), F.lit("")))), "")
+    replaced = found.join(new, "found").select(
+        *[(changed if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    return docs.where(~has_entity).unionByName(replaced)
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ def verdict(measured: DataFrame, values: str = "counts") -> tuple[Column, Column
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the measured counts, each rule's vote, ``base_failed``, ``quality`` (0 to 1) and ``kept``.
+    """``doc_id``, the main counts, ``base_failed``, ``kept``, ``quality`` (0 to 1), the other counts and each rule's vote.
 
     A text fails the base check with fewer than 50 words or with over half of its
     words in repeated three-word windows. Null texts have no words and fail. Rows
@@ -142,9 +142,11 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     measured = written(docs.select(F.col(id_col).alias("doc_id"), counts(F.col(text_col).cast("string")).alias("counts")),
                        "text-counts")
     failed, quality = verdict(measured)
-    return measured.select("doc_id", "counts.*", *[v.alias(f"vote_{k}") for k, v in votes(F.col("counts")).items()],
-                           failed.alias("base_failed"), quality.alias("quality"),
-                           (~failed & (quality >= 0.5)).alias("kept"))
+    main = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return measured.select(
+        "doc_id", *[f"counts.{c}" for c in main], failed.alias("base_failed"), (~failed & (quality >= 0.5)).alias("kept"),
+        quality.alias("quality"), *[f"counts.{c}" for c in COUNTS if c not in main],
+        *[v.alias(f"vote_{k}") for k, v in votes(F.col("counts")).items()])
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:

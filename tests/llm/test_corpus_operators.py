@@ -1,7 +1,9 @@
 import hashlib
 import os
 import random
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm import chat, exact_dedup, language, packing, pii, quality, sharding, warc
+from eventide.session import durable_root, temporary_tables
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -55,6 +58,9 @@ def test_largest_id_of_equal_texts_stays(spark):
         keep = max((i for i in ids if i is not None), default=None)
         assert (r.keep_id, r.group_size, r.kept) == (keep, len(ids), r.doc_id == keep)
     docs = table(spark, [(*r, "x") for r in rows], "doc_id long, text string, keep_id string")
+    clashing = docs.withColumnsRenamed({"keep_id": "_keep"}).withColumns({c: F.lit(c) for c in ("digest", "row", "place", "_digest")})
+    same = exact_dedup.drop_copies(clashing)
+    assert same.columns == clashing.columns and all(r.digest == "digest" and r.row == "row" for r in same.collect())
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(map(repr, (r.doc_id for r in kept.collect()))) == sorted(map(repr, [399, 1001, 3000, 7, None, 8]))
@@ -92,6 +98,16 @@ def test_a_million_spaces_are_packed(spark):
     assert dict(sizes.collect()) == want
 
 
+def test_remembered_words_give_the_same_ids(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    words, plain = packing.WordTokenizer(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    rng = random.Random(4)
+    bits = [" ", " ", "  ", "\n", " \n", "a", "b'", "'s", "é", "中", "12", "?!", "<|endoftext|>", "\0", "\x85", "\u3000", "w" * 50]
+    for _ in range(5000):
+        text = "".join(rng.choices(bits, k=rng.randint(0, 9)))
+        assert words.text_ids(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
 # Quality rules
 
 def plain_repeats(words):
@@ -208,6 +224,27 @@ def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(set(new)) == 21 and not {r.value for r in values.collect()} & set(new)
 
 
+def test_short_addresses_all_get_surrogates(spark):
+    """Every made-up address of two letters is there, so that none of that length is free."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"write {a}@{b}.com", "new") for i, (a, b) in enumerate((a, b) for a in letters for b in letters)]
+    docs = table(spark, rows, "doc_id long, text string, found string")
+    with temporary_tables(spark):
+        got = pii.replace_entities(docs, "key").collect()
+    new = {r.text for r in got}
+    assert len(got) == len(new) == 676 and not new & {t for _, t, _ in rows} and {r.found for r in got} == {"new"}
+    assert all(re.fullmatch(r"write [a-z]+@[a-z]\.com", t) for t in new)
+
+
+def test_tables_with_personal_data_can_be_removed(spark):
+    root = Path(durable_root(spark).removeprefix("file:")) / "eventide"
+    before = set(root.rglob("*.parquet"))
+    with temporary_tables(spark):
+        pii.replace_entities(table(spark, [(1, "Mrs Smith")]), "key").collect()
+        assert set(root.rglob("*.parquet")) - before
+    assert set(root.rglob("*.parquet")) <= before
+
+
 # Web archives
 
 def test_archives_give_back_every_record(spark, tmp_path):
