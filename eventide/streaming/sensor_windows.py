@@ -120,6 +120,12 @@ def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
     return frozenset(r.partition for r in rows.select("partition").distinct().collect())
 
 
+def _low_watermark(reached: DataFrame, job: WindowJob) -> int | None:
+    """The smallest progress of all partitions, minus the delay; null until each has some."""
+    by_partition = {r.partition: r.base_max for r in reached.collect()}  # one row per topic partition
+    return min(by_partition.values()) - job.delay_ms if by_partition and job.partitions <= by_partition.keys() else None
+
+
 def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> None:
     """One micro-batch of a sensor stream: update state, emit closed windows, report rejects."""
     spark = batch.sparkSession
@@ -140,30 +146,33 @@ def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> No
             F.max("event_ms").alias("base_max"))
         reached = before.unionByName(maxima).groupBy("partition").agg(F.max("base_max").alias("base_max"))
         log.save_state(reached, "partitions", step)
-        # One row per topic partition.
-        reached = {r.partition: r.base_max for r in log.state(spark, "partitions", step, PARTITIONS_SCHEMA).collect()}
-        complete = reached and job.partitions <= reached.keys()
-        watermark = min(reached.values()) - job.delay_ms if complete else None
+        watermark = _low_watermark(log.state(spark, "partitions", step, PARTITIONS_SCHEMA), job)
+        emitted = _low_watermark(before, job)
         if job.idle_ms is not None:
-            watermark = low
+            rows = log.state(spark, "arrivals", step - 1, ARRIVALS_SCHEMA).take(1)
+            watermark, emitted = low, rows[0].low if rows else None
 
-        if job.keep_lists:
-            open_rows = log.state(spark, "windows", step - 1, ROWS_SCHEMA).unionByName(kept)
-        else:
-            step_sums = kept.groupBy(*windows.WINDOW_KEY).agg(
+        added, schema = kept, ROWS_SCHEMA
+        if not job.keep_lists:
+            schema = SUMS_SCHEMA
+            added = kept.groupBy(*windows.WINDOW_KEY).agg(
                 F.count(F.lit(1)).alias("count"),
                 F.sum("temperature").alias("sum_temperature"),
                 F.sum("humidity").alias("sum_humidity"),
             )
-            open_rows = (
-                log.state(spark, "windows", step - 1, SUMS_SCHEMA).unionByName(step_sums)
-                .groupBy(*windows.WINDOW_KEY)
-                .agg(*[F.sum(c).alias(c) for c in ("count", "sum_temperature", "sum_humidity")])
-            )
-        closes = F.lit(False) if watermark is None else F.unix_millis("window_end") <= F.lit(watermark)
-        log.save_state(open_rows.where(~closes), "windows", step)
+        # Windows that an earlier step emitted are still in what it had added before.
+        earlier = log.added_state(spark, "windows", step - 1, schema)
+        if emitted is not None:
+            earlier = earlier.where(F.col("window_end") > F.timestamp_millis(F.lit(emitted)))
+        open_rows = earlier.unionByName(added)
+        closes = F.lit(False) if watermark is None else F.col("window_end") <= F.timestamp_millis(F.lit(watermark))
+        log.save_state((open_rows if log.merges(step) else added).where(~closes), "windows", step)
         log.add(decode.rejections(classified), "rejects", step)
-        _emit(open_rows.where(closes), step, log, job)
+        closed = open_rows.where(closes)
+        if not job.keep_lists:
+            closed = closed.groupBy(*windows.WINDOW_KEY).agg(
+                *[F.sum(c).alias(c) for c in ("count", "sum_temperature", "sum_humidity")])
+        _emit(closed, step, log, job)
         log.finish(spark, step)
     finally:
         kept.unpersist()

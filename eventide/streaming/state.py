@@ -21,14 +21,17 @@ from eventide.session import remove_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MERGE_STEPS = 32
 FINISHED_SCHEMA = "attempt string, step bigint"
 
 
 class StepLog:
     """Steps of one run of a stream whose files live under ``run_dir``.
 
-    State of earlier steps is removed once a later one has finished, if this
-    run wrote it; each restart therefore leaves one old version at most.
+    State can be kept whole, or as what each step added: every ``MERGE_STEPS``
+    steps it is written whole again, so what other steps write does not
+    depend on its size. State that a later step made useless is removed, if this run
+    wrote it.
     """
 
     def __init__(self, run_dir: str):
@@ -56,6 +59,20 @@ class StepLog:
         attempt = self._attempts.get(step) or self.finished(spark, step)
         return spark.read.schema(schema).parquet(f"{self.run_dir}/state/{name}/step={int(step)}/{attempt}")
 
+    def merges(self, step: int) -> bool:
+        """Whether ``step`` writes growing state whole."""
+        return step % MERGE_STEPS == 0
+
+    def added_state(self, spark: SparkSession, name: str, step: int, schema: str) -> DataFrame:
+        """State ``name`` up to ``step`` as it was last written whole, with what steps have added since."""
+        if step < 0:
+            return spark.createDataFrame([], schema)
+        first = step - step % MERGE_STEPS
+        attempts = [(s, self._attempts.get(s) or self.finished(spark, s)) for s in range(first, step + 1)]
+        self._attempts.update(attempts)
+        return spark.read.schema(schema).parquet(
+            *[f"{self.run_dir}/state/{name}/step={s}/{attempt}" for s, attempt in attempts])
+
     def save_state(self, df: DataFrame, name: str, step: int) -> None:
         path = f"{self.run_dir}/state/{name}/step={int(step)}/{self._attempt(step)}"
         df.write.parquet(path)
@@ -78,7 +95,8 @@ class StepLog:
         """Record that ``step`` wrote everything, and drop the state it replaces."""
         spark.range(1).select(F.lit(self._attempt(step)).alias("attempt")).write.mode("append").parquet(
             f"{self.run_dir}/finished/step={int(step)}")
-        for old in [s for s in self._own_state if s < step]:
+        needed = step - step % MERGE_STEPS
+        for old in [s for s in self._own_state if s < needed]:
             for path in self._own_state.pop(old):
                 remove_folder(spark, path)
 

@@ -28,14 +28,16 @@ def _continue_running(run_dir: str):
         spark = records.sparkSession
         if log.finished(spark, number):
             return
-        before = log.state(spark, "words", number - 1, TOTALS_SCHEMA)
-        so_far = before.withColumnRenamed("count", "so_far")
+        before = log.added_state(spark, "words", number - 1, TOTALS_SCHEMA)
+        so_far = before.groupBy("word").agg(F.sum("count").alias("so_far"))
         counted = running_counts(records).join(so_far, "word", "left").withColumn(
             "count", F.col("count") + F.coalesce("so_far", F.lit(0)))
         log.add(counted.select("partition", "offset", "position", "word", "count",
                                word_count_line("word", "count").alias("line")), "running", number)
-        grown = before.unionByName(totals(records)).groupBy("word").agg(F.sum("count").alias("count"))
-        log.save_state(grown, "words", number)
+        added = totals(records)
+        if log.merges(number):
+            added = before.unionByName(added).groupBy("word").agg(F.sum("count").alias("count"))
+        log.save_state(added, "words", number)
         log.finish(spark, number)
     return step
 
@@ -53,6 +55,11 @@ def totals_stream(records_stream: DataFrame) -> DataFrame:
     return tokens(records_stream).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def merged_totals(rows: DataFrame) -> DataFrame:
+    """The latest total of each word, which is its largest as totals only grow."""
+    return rows.groupBy("word").agg(F.max("count").alias("count"))
+
+
 def _merge_totals(run_dir: str):
     log = StepLog(run_dir)
 
@@ -63,9 +70,9 @@ def _merge_totals(run_dir: str):
             changed.count()  # updates Spark's own state, also when the step is a replay
             if log.finished(spark, number):
                 return
-            previous = log.state(spark, "totals", number - 1, TOTALS_SCHEMA)
-            merged = previous.join(changed, "word", "left_anti").unionByName(changed)
-            log.save_state(merged, "totals", number)
+            if log.merges(number):
+                changed = merged_totals(log.added_state(spark, "totals", number - 1, TOTALS_SCHEMA).unionByName(changed))
+            log.save_state(changed, "totals", number)
             log.finish(spark, number)
         finally:
             changed.unpersist()
@@ -100,4 +107,4 @@ def read_latest_totals(spark: SparkSession, run_dir: str) -> DataFrame:
 def read_merged_totals(spark: SparkSession, run_dir: str) -> DataFrame:
     """The totals table as the last finished step left it."""
     latest = finished_steps(spark, run_dir).agg(F.max("step")).first()[0]
-    return StepLog(run_dir).state(spark, "totals", latest, TOTALS_SCHEMA)
+    return merged_totals(StepLog(run_dir).added_state(spark, "totals", latest, TOTALS_SCHEMA))
