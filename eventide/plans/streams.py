@@ -17,7 +17,7 @@ from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC
 from eventide.plans.event_time import SAMPLE_FUNCTIONS
 from eventide.session import configure, new_run_dir, table_path
 from eventide.sources.topic import kafka_options, read_kafka_stream, read_records, read_records_stream
-from eventide.streaming import archive, sensor_windows, silences, words
+from eventide.streaming import archive, pairs, sensor_windows, silences, words
 from eventide.streaming.state import read_output
 
 SUMMARY_COLUMNS = [
@@ -137,6 +137,24 @@ def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_archive(spark, run_archive_stream(spark, sources))
 
 
+def run_pair_stream(spark: SparkSession, sensor: str, gateway: str, partitions: Mapping[str, Iterable[int]],
+                    run_dir: str | None = None, distance_ms: int = 1000, delay_ms: int = 1_800_000) -> str:
+    """Match the records of both folders to the end of their input; returns the run folder."""
+    configure(spark)
+    run_dir = run_dir or new_run_dir(spark, "sensor_gateway_pairs")
+    pairs.start(read_records_stream(spark, sensor), read_records_stream(spark, gateway), run_dir, distance_ms, delay_ms,
+                partitions).awaitTermination()
+    return run_dir
+
+
+def sensor_gateway_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor and gateway readings of one device measured within a second of each other, matched as streams."""
+    sources = {pairs.SENSOR: table_path(tables_dir, SENSOR_TOPIC), pairs.GATEWAY: table_path(tables_dir, GATEWAY_TOPIC)}
+    partitions = {side: [r.partition for r in read_records(spark, source).select("partition").distinct().collect()]
+                  for side, source in sources.items()}
+    return pairs.read_pairs(spark, run_pair_stream(spark, *sources.values(), partitions))
+
+
 def run_word_stream(
     spark: SparkSession, source: str, kind: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> str:
