@@ -147,7 +147,7 @@ RowFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def apply_to_window_rows(
     readings: DataFrame,
     function: RowFunction,
-    schema: str,
+    schema: str | StructType,
     key: str = "deviceId",
     order: Sequence[str] = ("event_time", "partition", "offset"),
 ) -> DataFrame:
