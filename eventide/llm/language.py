@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 
 from eventide.session import table_path
 
-# Labelled texts per language to learn from at most, characters kept of them all, and of each.
+# Labelled texts per language to learn from at most, and characters after which no further one is taken. Texts are
+# taken whole; those above LONG_TEXT characters only where there are too few others.
 SAMPLE_TEXTS = 100
 SAMPLE_CHARS = 30_000
-CHARS_PER_TEXT = 1_500
+LONG_TEXT = 3_000
 UNKNOWN = "und"
 # Texts are parsed in stretches of this many characters, many at a time.
 STRETCH = 128
@@ -95,7 +96,7 @@ class CrossParser:
     def phrases(self, pieces: list[np.ndarray]) -> np.ndarray:
         """Number of phrases of each piece of text (rows, from ``letter_runs``) in each language (columns).
 
-        All pieces are cut into stretches, which advance through the automaton together.
+        All pieces are cut into stretches, which advance through the automaton together (see ``cuts``).
         """
         stretches = np.array([max(1, -(-len(p) // STRETCH)) for p in pieces])
         starts = (np.cumsum(stretches) - stretches) * STRETCH
@@ -106,31 +107,59 @@ class CrossParser:
         columns = symbols.reshape(-1, STRETCH).T.copy()
         there = columns >= 0
         columns = np.maximum(columns, 0)
-        owner, counts = np.repeat(np.arange(len(pieces)), stretches), []
-        for table in self.tables:
-            ended = len(table) - len(self.alphabet) - 1
-            state, cuts = np.full(len(owner), ended, "i4"), np.zeros(len(owner), "i4")
-            for symbol, real in zip(columns, there):
-                state = table[state + symbol]
-                cuts += (state < 0) & real
-                state = np.maximum(state, -1 - state)
-            counts.append(np.bincount(owner, cuts, len(pieces)))
-        return np.stack(counts, axis=1)
+        owner, begins_piece = np.repeat(np.arange(len(pieces)), stretches), np.zeros(stretches.sum(), bool)
+        begins_piece[starts // STRETCH] = True
+        return np.stack([np.bincount(owner, self.cuts(table, columns, there, begins_piece), len(pieces))
+                         for table in self.tables], axis=1)
+
+    def cuts(self, table: np.ndarray, columns: np.ndarray, there: np.ndarray, begins_piece: np.ndarray) -> np.ndarray:
+        """Number of phrases that start in each stretch (column) when whole pieces are parsed.
+
+        First every stretch is parsed as if a phrase began with it. Then the phrase that really
+        reaches into a stretch is followed until one starts where one did before; from there on both ways are
+        the same. This is repeated for stretches whose predecessor turned out to end otherwise.
+        """
+        def step(state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            state = table[state + symbol]
+            return np.maximum(state, -1 - state), state < 0
+
+        begun = len(table) - len(self.alphabet) - 1  # where every symbol starts a phrase
+        state, starts = np.full(columns.shape[1], begun, "i4"), np.zeros(columns.shape, bool)
+        for row, symbol in enumerate(columns):
+            state, starts[row] = step(state, symbol)
+        starts &= there
+        so_far = starts.cumsum(axis=0, dtype="i2")
+        counts, entered, free_end, end = so_far[-1].astype("i8"), np.full(len(state), begun), state, state.copy()
+        while True:
+            redo = np.nonzero(~begins_piece & (entered != np.roll(end, 1)))[0]
+            if not len(redo):
+                return counts
+            state = entered[redo] = end[redo - 1]
+            counts[redo], end[redo] = 0, free_end[redo]
+            for row, symbol in enumerate(columns):
+                state, cut = step(state, symbol[redo])
+                cut &= there[row, redo]
+                counts[redo] += cut
+                met = cut & starts[row, redo]
+                if met.any():
+                    same = redo[met]
+                    counts[same] += so_far[-1, same] - so_far[row, same]
+                    redo, state = redo[~met], state[~met]
+                    if not len(redo):
+                        break
+            end[redo] = state
 
     def costs(self, runs: list[np.ndarray]) -> np.ndarray:
         """Bits that each text (rows) takes as phrases of each language's sample (columns)."""
         total = np.zeros((len(runs), len(self.names)))
         owners, pieces, waiting = [], [], 0
         for k, run in enumerate(runs):
-            for at in range(0, max(1, len(run)), LETTERS_AT_ONCE):
-                owners.append(k)
-                pieces.append(run[at:at + LETTERS_AT_ONCE])
-                waiting += len(pieces[-1])
-                if waiting >= LETTERS_AT_ONCE:
-                    np.add.at(total, owners, self.phrases(pieces))
-                    owners, pieces, waiting = [], [], 0
-        if pieces:
-            np.add.at(total, owners, self.phrases(pieces))
+            owners.append(k)
+            pieces.append(run)
+            waiting += len(run)
+            if waiting >= LETTERS_AT_ONCE or k == len(runs) - 1:
+                total[owners] = self.phrases(pieces)
+                owners, pieces, waiting = [], [], 0
         return total * self.phrase_bits
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
@@ -152,19 +181,21 @@ def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def language_samples(docs: DataFrame, usable: Column, id_col: str, text_col: str, lang_col: str) -> dict[str, str]:
-    """Up to ``SAMPLE_CHARS`` characters for each language from at most ``SAMPLE_TEXTS`` of its labelled rows.
+    """For each language, whole labelled texts of about ``SAMPLE_CHARS`` characters, at most ``SAMPLE_TEXTS``.
 
     Rows come in the order of a hash of their id, so the choice does not follow the order of the table.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
+    order = Window.partitionBy("lang").orderBy(F.length("text") > LONG_TEXT, F.xxhash64("id"), "id", "text")
     rows = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, CHARS_PER_TEXT).alias("text"))
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"))
     chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
+    before = Window.partitionBy("lang").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = chosen.withColumn("taken", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).where(
+        F.col("taken") < SAMPLE_CHARS)
     samples: dict[str, str] = {}
     for row in chosen.orderBy("lang", "place").toLocalIterator():
-        if len(samples.setdefault(row.lang, "")) < SAMPLE_CHARS:
-            samples[row.lang] += row.text + "\n"
-    return {lang: text[:SAMPLE_CHARS] for lang, text in samples.items() if letter_runs(text).any()}
+        samples[row.lang] = samples.get(row.lang, "") + row.text + "\n"
+    return {lang: text for lang, text in samples.items() if letter_runs(text).any()}
 
 
 def identify(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

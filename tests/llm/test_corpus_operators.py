@@ -159,6 +159,28 @@ def test_phrases_equal_a_greedy_search():
             assert parser.phrases([run])[0, k] == n
 
 
+def test_phrases_go_on_over_long_texts():
+    """Texts of thousands of letters, also taken from the sample itself, need as many phrases as one greedy search finds."""
+    rng = random.Random(8)
+    sample = "".join(rng.choices("abcd ", k=6000))
+    parser = language.CrossParser({"one": sample, "two": "ab" * 700})
+    texts = [sample[100:5000], sample[7:900] + sample[3000:5500], "ab" * 900 + "ba" * 400, "abx" * 500,
+             "".join(rng.choices("abcd ", k=4000)), "a", "b" * 1000]
+    runs = [language.letter_runs(t) for t in texts]
+    got = parser.phrases(runs)
+    for k, known in enumerate((sample, "ab" * 700)):
+        known = "".join(map(chr, language.letter_runs(known)))
+        for run, counts in zip(runs, got):
+            text, at, n = "".join(map(chr, run)), 0, 0
+            while at < len(text):
+                size = 1
+                while at + size < len(text) and text[at:at + size + 1] in known:
+                    size += 1
+                at, n = at + size, n + 1
+            assert counts[k] == n
+    assert got[0, 0] == 1
+
+
 def test_held_out_languages_are_found(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     found = language.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
