@@ -78,7 +78,7 @@ def pair_step(log: StepLog, distance_ms: int, delay_ms: int, partitions: Mapping
             log.add(near_pairs(new, waiting.unionByName(new), distance_ms).unionByName(
                 near_pairs(waiting, new, distance_ms)), "pairs", number)
             rows = waiting.unionByName(new) if log.merges(number) else new
-            log.save_state(rows.where(may_match(SENSOR, GATEWAY) | may_match(GATEWAY, SENSOR)), "waiting", number)
+            log.save_state(rows.where(may_match(SENSOR, GATEWAY) | may_match(GATEWAY, SENSOR)), "waiting", number, added=True)
             log.finish(spark, number)
         finally:
             new.unpersist()

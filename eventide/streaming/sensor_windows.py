@@ -166,7 +166,7 @@ def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> No
             earlier = earlier.where(F.col("window_end") > F.timestamp_millis(F.lit(emitted)))
         open_rows = earlier.unionByName(added)
         closes = F.lit(False) if watermark is None else F.col("window_end") <= F.timestamp_millis(F.lit(watermark))
-        log.save_state((open_rows if log.merges(step) else added).where(~closes), "windows", step)
+        log.save_state((open_rows if log.merges(step) else added).where(~closes), "windows", step, added=True)
         log.add(decode.rejections(classified), "rejects", step)
         closed = open_rows.where(closes)
         if not job.keep_lists:

@@ -37,7 +37,7 @@ class StepLog:
     def __init__(self, run_dir: str):
         self.run_dir = run_dir.rstrip("/")
         self._attempts: dict[int, str] = {}
-        self._own_state: dict[int, list[str]] = {}
+        self._own_state: dict[int, list[tuple[str, bool]]] = {}
 
     def finished(self, spark: SparkSession, step: int) -> str | None:
         """The attempt that finished ``step``; null if none did."""
@@ -73,10 +73,11 @@ class StepLog:
         return spark.read.schema(schema).parquet(
             *[f"{self.run_dir}/state/{name}/step={s}/{attempt}" for s, attempt in attempts])
 
-    def save_state(self, df: DataFrame, name: str, step: int) -> None:
+    def save_state(self, df: DataFrame, name: str, step: int, added: bool = False) -> None:
+        """Write state ``name``: whole, or with ``added`` what ``added_state`` is to read until the next merge."""
         path = f"{self.run_dir}/state/{name}/step={int(step)}/{self._attempt(step)}"
         df.write.parquet(path)
-        self._own_state.setdefault(step, []).append(path)
+        self._own_state.setdefault(step, []).append((path, added))
 
     def add(self, df: DataFrame, name: str, step: int) -> None:
         """Write rows of ``step`` to the output table ``name``."""
@@ -95,10 +96,15 @@ class StepLog:
         """Record that ``step`` wrote everything, and drop the state it replaces."""
         spark.range(1).select(F.lit(self._attempt(step)).alias("attempt")).write.mode("append").parquet(
             f"{self.run_dir}/finished/step={int(step)}")
-        needed = step - step % MERGE_STEPS
-        for old in [s for s in self._own_state if s < needed]:
-            for path in self._own_state.pop(old):
-                remove_folder(spark, path)
+        merged = step - step % MERGE_STEPS
+        for old in [s for s in self._own_state if s < step]:
+            paths = self._own_state.pop(old)
+            needed = [(path, added) for path, added in paths if added and old >= merged]
+            if needed:
+                self._own_state[old] = needed
+            for path, added in paths:
+                if (path, added) not in needed:
+                    remove_folder(spark, path)
 
 
 def log_changes(run_dir: str, name: str):

@@ -37,7 +37,7 @@ def _continue_running(run_dir: str):
         added = totals(records)
         if log.merges(number):
             added = before.unionByName(added).groupBy("word").agg(F.sum("count").alias("count"))
-        log.save_state(added, "words", number)
+        log.save_state(added, "words", number, added=True)
         log.finish(spark, number)
     return step
 
@@ -72,7 +72,7 @@ def _merge_totals(run_dir: str):
                 return
             if log.merges(number):
                 changed = merged_totals(log.added_state(spark, "totals", number - 1, TOTALS_SCHEMA).unionByName(changed))
-            log.save_state(changed, "totals", number)
+            log.save_state(changed, "totals", number, added=True)
             log.finish(spark, number)
         finally:
             changed.unpersist()
