@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(counts: DataFrame, key: str, value: str, n: str, bucket: int = 1000) -> DataFrame:
-    """(key, median) from distinct whole values with their counts; the mean of the two middle ones if even.
+def exact_median(counts: DataFrame, key: str, value: str, n: str, bucket: float = 1000) -> DataFrame:
+    """(key, median) from distinct values with their counts; the mean of the two middle ones if even.
 
     Values are counted in buckets of ``bucket`` first. Only the buckets that hold
     a middle row are then ordered value by value, so no task sorts a whole group.

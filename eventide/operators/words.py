@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.format import word_count_line
 from eventide.functions.text import space_tokens, utf8_text
+from eventide.functions.time import window_start_millis
 from eventide.operators.records import RECORD_ID
 
 DEFAULT_CHUNK_OFFSETS = 1 << 16
@@ -43,6 +44,21 @@ def totals(records: DataFrame) -> DataFrame:
     )
 
 
+def top_by_window(records: DataFrame, size_ms: int, k: int) -> DataFrame:
+    """The ``k`` most frequent words of every window of record time; of equally frequent ones, the smaller first.
+
+    Columns: window_start, window_end, rank, word, count. Copies of a record count each time.
+    """
+    start = window_start_millis(F.unix_millis("timestamp"), size_ms)
+    counts = records.select(start.alias("start"), F.explode(space_tokens(utf8_text("value"))).alias("word")).groupBy(
+        "start", "word").agg(F.count(F.lit(1)).alias("count"))
+    # Each task passes on no more than k words of a window.
+    by_count = Window.partitionBy("start").orderBy(F.col("count").desc(), "word")
+    return counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k).select(
+        F.timestamp_millis("start").alias("window_start"), F.timestamp_millis(F.col("start") + size_ms).alias("window_end"),
+        "rank", "word", "count")
+
+
 def total_lines(totals_df: DataFrame) -> DataFrame:
     """Text form of totals: word and '(' + word + ',' + count + ')'."""
     return totals_df.select("word", word_count_line("word", "count").alias("line"))

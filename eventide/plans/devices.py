@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import quantiles, windows
 from eventide.operators.asof import latest_at
+from eventide.operators.outliers import outliers
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, records
 from eventide.plans.event_time import payload_time_readings, record_time_readings
 from eventide.session import stage
@@ -72,3 +73,11 @@ def temperature_day_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC))
     summaries = stage(quantiles.hourly_summaries(readings), "temperature_summaries")
     return quantiles.day_to_date(summaries, 0.05, 0.5, 0.95)
+
+
+def temperature_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Readings with a temperature far outside what their device usually reports: faults that would spoil means."""
+    readings = payload_time_readings(records(spark, tables_dir, SENSOR_TOPIC)).select(
+        "partition", "offset", "deviceId", "event_time", "temperature")
+    found = outliers(stage(readings, "temperatures"), "deviceId", "temperature", factor, bucket=0.01)
+    return found.select("partition", "offset", "deviceId", "event_time", "temperature", "median", "spread")

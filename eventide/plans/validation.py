@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import decode, records as rec
+from eventide.operators.fields import field_inventory
 from eventide.plans.common import GATEWAY_TOPIC, SENSOR_TOPIC, TEXT_TOPIC, records
 from eventide.session import new_run_dir, stage
 from eventide.sinks.files import write_table
@@ -101,3 +102,8 @@ def sensor_readings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, records(spark, tables_dir, SENSOR_TOPIC), new_run_dir(spark, "sensor_ingest")
     )
     return spark.read.parquet(readings_path)
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON fields devices really send on both sensor topics, with type and time of use, to notice new firmware."""
+    return field_inventory(records(spark, tables_dir, SENSOR_TOPIC).unionByName(records(spark, tables_dir, GATEWAY_TOPIC)))

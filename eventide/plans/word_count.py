@@ -36,6 +36,11 @@ def word_totals_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.totals(deduplicate(records(spark, tables_dir, TEXT_TOPIC)))
 
 
+def top_words_by_window(spark: SparkSession, tables_dir: str, size_ms: int = 600_000, k: int = 10) -> DataFrame:
+    """What is being written about when: the most frequent words of every ten minutes."""
+    return words.top_by_window(records(spark, tables_dir, TEXT_TOPIC), size_ms, k)
+
+
 def printed(lines: DataFrame, job: str) -> DataFrame:
     """Compute rows once, into a written table, and print their ``line`` on the workers."""
     rows = stage(lines, job)
