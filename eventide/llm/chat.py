@@ -39,7 +39,10 @@ def fingerprint(paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-LAYOUTS = {fingerprint(layout_paths(m)): m for m in (*MESSAGE_LISTS, *FIELD_TURNS)}
+# Some datasets repeat the first message in a field of its own; the list alone gives the turns.
+REPEATED_FIELDS = ("prompt", "question", "instruction")
+LAYOUTS = {fingerprint(layout_paths(m)): m for m in (*MESSAGE_LISTS, *FIELD_TURNS)} | {
+    fingerprint([*layout_paths(m), field]): m for m in MESSAGE_LISTS for field in REPEATED_FIELDS}
 KNOWN_PATHS = sorted({path for m in LAYOUTS.values() for path in layout_paths(m)})
 
 
@@ -74,10 +77,18 @@ def json_turns(json: Column) -> Column:
     """The canonical turns of JSON rows, each in a layout of its own; null where no layout fits.
 
     Fields that are null count as missing, and fields that no layout has do not matter.
+    A list has the fields of all its messages.
     """
     value = F.try_parse_json(json)
-    present = [F.when(F.try_variant_get(value, "$." + path.replace("[]", "[0]"), "string").isNotNull(), path)
-               for path in KNOWN_PATHS]
+
+    def has(path):
+        name, _, field = path.partition("[].")
+        if not field:
+            return F.try_variant_get(value, f"$.{path}", "string").isNotNull()
+        return F.exists(F.try_variant_get(value, f"$.{name}", "array<variant>"),
+                        lambda m: F.try_variant_get(m, f"$.{field}", "string").isNotNull())
+
+    present = [F.when(has(path), path) for path in KNOWN_PATHS]
     layout = F.sha2(F.concat_ws("\n", *present), 256)
 
     def messages(name, role, content):

@@ -142,13 +142,17 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 
 
 def sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS, pad: int = END_ID) -> DataFrame:
-    """``sequence_id`` and ``ids`` of whole sequences, padded to ``length`` unless their size is a power of two."""
+    """Whole sequences: ``sequence_id``, ``n_tokens``, the ``doc_ids`` of their pieces in order, and ``ids``.
+
+    ``ids`` is padded to ``length`` unless the size is a power of two.
+    """
     joined = pieces.groupBy("sequence_id").agg(
-        F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"), F.sum("length").alias("n_tokens"))
+        F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"), F.sum("length").alias("n_tokens"))
     filled = F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["ids"]))
     missing = F.when(F.expr("bit_count(n_tokens)") == 1, 0).otherwise(F.lit(length) - F.col("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(pad.to_bytes(4, "little").hex()), missing.cast("int")))
-    return joined.select("sequence_id", "n_tokens", F.concat(filled, padding).alias("ids"))
+    return joined.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"),
+                         F.concat(filled, padding).alias("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.staging import written
-from eventide.session import table_path
+from eventide.session import new_run_dir, table_path
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 64
@@ -84,7 +84,9 @@ def write_shards(rows: DataFrame, keys: list[str], n_bytes: Column, path: str, l
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, by id, with at most 64 MiB of text in each."""
+    """Write all documents in shards with at most 64 MiB of text each, and read back which shard holds which."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("text_bytes"))
-    return assign_shards(sizes, ["doc_id"], F.col("text_bytes"))
+    docs = docs.withColumn("text_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    path = new_run_dir(spark, "document-shards")
+    write_shards(docs, ["doc_id"], F.col("text_bytes"), path)
+    return spark.read.parquet(path).select("doc_id", "text_bytes", "shard", "shard_depth", "shard_rows", "shard_bytes")

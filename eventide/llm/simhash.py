@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm.components import components
+from eventide.llm.hot_keys import join_groups
 from eventide.llm.staging import written
 from eventide.session import table_path
 
@@ -232,14 +233,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     other. An empty table gives no rows.
     """
     rows = written(fingerprints(docs, id_col, text_col, size), "fingerprints")
-    groups = written(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
+    groups = written(rows.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")),
+                     "fingerprint-groups")
     linked = written(components(near_links(groups.select("print"), distance)), "components").join(
         groups.withColumnRenamed("print", "node"), "node")
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     merged = linked.join(firsts, "root").select(F.col("node").alias("print"), "component_id")
-    found = groups.join(merged, "print", "left").select(
-        "print", F.coalesce("component_id", "first_id").alias("component_id"))
-    return rows.join(found, "print").select(
+    found = written(groups.join(merged, "print", "left").select(
+        "print", "n", F.coalesce("component_id", "first_id").alias("component_id")), "near-copy-groups")
+    return join_groups(rows, found, "print", "n").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own. A reading task scans its byte range
 for the start of a member, checks a candidate by decoding its header, and owns
-the records whose member starts inside the range.
+the records whose member starts inside the range. What a range finds inside a
+record of an earlier range, such as an archive stored as a page, is left out.
 """
 
 from __future__ import annotations
@@ -16,18 +17,20 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.hot_keys import join_groups
 from eventide.llm.staging import written
 from eventide.session import new_run_dir, table_path
 
 MIN_REVISIT_BYTES = 1000
 RANGE_BYTES = 32 << 20
 READ_BYTES = 1 << 20
+MAX_TASKS = 20_000
 MAGIC = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = ("path string, offset long, record_type string, record_id string, uri string, refers_to string, "
+RECORD = ("path string, offset long, end long, record_type string, record_id string, uri string, refers_to string, "
           "payload_digest string, payload_bytes long, intact boolean, payload binary")
 
 
@@ -35,7 +38,7 @@ def open_filesystem(path: str):
     """The Arrow file system of a URI or absolute path, and the path on it."""
     from pyarrow.fs import FileSystem
 
-    return FileSystem.from_uri(path)
+    return FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 def record_bytes(record_id: str, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -58,7 +61,9 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write ``records`` (record_id, uri, payload, refers_to), one archive for each partition.
 
     Returns the archives' ``path`` and ``length``. A task that runs again writes another
-    file; only those in the returned table count.
+    file; only those in the returned table count. Null payloads are written as empty,
+    records that share an id stay separate, other columns do not matter, and an empty
+    table gives archives without records.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -85,8 +90,8 @@ def archives_in(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "length")
 
 
-def members(file, start: int, end: int) -> Iterator[tuple[int, bytes | None]]:
-    """Offset and content of every gzip member that starts in a byte range and holds WARC records.
+def members(file, start: int, end: int) -> Iterator[tuple[int, int, bytes | None]]:
+    """Offset, end and content of every gzip member that starts in a byte range and holds WARC records.
 
     Content is None where a member with a good start cannot be decoded to its end.
     """
@@ -105,11 +110,11 @@ def members(file, start: int, end: int) -> Iterator[tuple[int, bytes | None]]:
         except zlib.error:
             unpacker = None
         if unpacker is None or not unpacker.eof:
-            yield at, None
+            yield at, at, None
             at, known = at + 1, False
             continue
-        yield at, b"".join(parts)
-        at += read - len(unpacker.unused_data)
+        begin, at = at, at + read - len(unpacker.unused_data)
+        yield begin, at, b"".join(parts)
         known = unpacker.unused_data.startswith(MAGIC)
 
 
@@ -153,6 +158,9 @@ def parse_records(content: bytes) -> Iterator[dict]:
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, payload: bool = True) -> DataFrame:
     """The records of ``archives`` (path, length), each archive read by many tasks; columns as in ``RECORD``.
 
+    The rows are written once, so that members found inside another one can be told by
+    their offsets. An empty table or an archive without records gives no rows.
+
     Digest and size are those of the full payload, also for revisits, which have no
     payload of their own. ``intact`` is false where a payload does not match its digest.
     A member that cannot be decoded gives a row of type ``damaged``. Without ``payload``
@@ -168,25 +176,39 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, payload:
             filesystem, local = open_filesystem(row["path"])
             rows, held = [], 0
             with filesystem.open_input_file(local) as file:
-                for offset, content in members(file, row["start"], min(row["start"] + range_bytes, row["length"])):
+                last = min(row["start"] + range_bytes, row["length"])
+                for offset, end, content in members(file, row["start"], last):
                     for record in parse_records(content) if content is not None else [{"record_type": "damaged"}]:
                         held += len(record.get("payload") or b"")
-                        rows.append(record | {"path": row["path"], "offset": offset} | ({} if payload else {"payload": None}))
+                        rows.append(record | {"path": row["path"], "offset": offset, "end": end} | ({} if payload else {"payload": None}))
                     if held > 16 * READ_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, RECORD)
+    tasks = max(1, min(MAX_TASKS, ranges.count()))
+    found = written(ranges.repartition(tasks).mapInArrow(read, RECORD), "warc-records")
+    earlier = Window.partitionBy("path").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    inner = found.select("path", "offset", (F.max("end").over(earlier) > F.col("offset")).alias("inner")).where("inner")
+    return found.join(inner.drop("inner").distinct(), ["path", "offset"], "left_anti").select(found.columns)
 
 
 def with_revisits(pages: DataFrame, page_id: Column, payload: Column) -> DataFrame:
-    """Add ``payload`` (null as empty) and ``original``, the largest id with the same large payload if it is another's."""
-    rows = pages.withColumns({"page": page_id, "payload": F.coalesce(payload, F.lit("")).cast("binary")})
-    digests = rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).groupBy(F.sha1("payload").alias("digest"))
-    repeated = digests.agg(F.max("page").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    joined = rows.withColumn("digest", F.sha1("payload")).join(repeated, "digest", "left")
-    return joined.withColumn("original", F.when(F.col("latest") != F.col("page"), F.col("latest")))
+    """``page``, ``payload`` (null as empty), ``original`` and the columns of ``pages`` as the struct ``row``.
+
+    ``original`` is the largest id with the same payload of at least ``MIN_REVISIT_BYTES``, if it is another page's.
+    Copies are found by digests and ids alone; payloads only move where the list of copies is too large to broadcast,
+    and then by id. Rows that share id and payload are all originals or all copies, and a null id is never a copy.
+    """
+    rows = pages.select(F.struct("*").alias("row"), page_id.alias("page"),
+                        F.coalesce(payload, F.lit("")).cast("binary").alias("payload"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha1("payload")))
+    digests = written(rows.where("digest is not null").select("page", "digest"), "payload-digests")
+    groups = digests.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    repeated = written(groups.where("n > 1"), "repeated-payloads")
+    copies = join_groups(digests, repeated, "digest", "n").where("page <> original").select("page", "digest", "original")
+    return rows.join(written(copies.distinct(), "revisits"), ["page", "digest"], "left").select(
+        "row", "page", "payload", "original")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +216,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
     name = "urn:page:"
     records = with_revisits(pages, F.col("page_id"), F.col("html")).select(
-        F.concat(F.lit(name), "page").alias("record_id"), F.col("url").alias("uri"), "payload",
+        F.concat(F.lit(name), "page").alias("record_id"), F.col("row.url").alias("uri"), "payload",
         F.concat(F.lit(name), "original").alias("refers_to"))
     archives = write_archives(records, new_run_dir(spark, "warc"))
     number = {c: F.regexp_extract(c, r"(-?\d+)$", 1) for c in ("record_id", "refers_to")}

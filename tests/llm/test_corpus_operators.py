@@ -43,8 +43,37 @@ def test_small_and_empty_tables_are_one_shard_or_none(spark):
     assert sharding.assign_shards(rows.limit(0), ["id"], F.col("size")).count() == 0
 
 
+def test_written_shards_hold_every_document_once(spark, tmp_path):
+    rng = random.Random(3)
+    docs = [(i, None if i == 4 else "x" * rng.randint(0, 90), "extra") for i in range(700)]
+    sharding.write_shards(table(spark, docs, "doc_id long, text string, rows string"), ["doc_id"], F.octet_length("text"),
+                          str(tmp_path / "shards"), 2000)
+    back = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted((r.doc_id, r.text, r.rows) for r in back) == docs
+    shards = {}
+    for r in back:
+        shards.setdefault(r.shard[1:], []).append(len(r.text or ""))
+    assert all(sum(sizes) <= 2000 for sizes in shards.values())
+    # Only what is too large splits: two halves never fit one shard.
+    whole = {p: sum(sum(s) for q, s in shards.items() if q.startswith(p)) for shard in shards for p in [shard[:-1]] if shard}
+    assert all(size > 2000 for size in whole.values())
+    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in (tmp_path / "shards").glob("shard=*"))
+
+
 # Exact deduplication
 
+def test_rare_and_frequent_texts_together(spark):
+    """Two texts are common; most of the others, in groups of one to three, are below the share that counts as frequent."""
+    rows = [(i, "common" if i % 3 == 0 else "often" if i % 50 == 1 else f"text {i // 4}") for i in range(6000)]
+    groups = {}
+    for i, t in rows:
+        groups.setdefault(t, []).append(i)
+    docs = table(spark, rows)
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.copy_groups(docs).collect()}
+    assert got == {i: (max(groups[t]), len(groups[t]), i == max(groups[t])) for i, t in rows}
+    assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == sorted(map(max, groups.values()))
+
+
 def test_largest_id_of_equal_texts_stays(spark):
     rows = [(i, "common") for i in range(400)] + [(1000, "pair"), (1001, "pair"), (2, None), (3000, ""), (7, "Pair"),
                                                   (None, "lost"), (8, "same"), (8, "same")]
@@ -85,7 +114,11 @@ def test_pieces_hold_every_id_once(spark):
         texts[-1][1].extend(p.ids)
     assert sorted((i, bytes(t)) for i, t in texts) == want
     assert set(list(runs.values())[:-1]) == {64}
-    whole = {r.sequence_id: len(r.ids) // 4 for r in packing.sequences(pieces, 64).collect()}
+    made = packing.sequences(pieces, 64).collect()
+    whole = {r.sequence_id: len(r.ids) // 4 for r in made}
+    for r in made:
+        own = sorted((p for p in got if p.sequence_id == r.sequence_id), key=lambda p: p.offset)
+        assert r.doc_ids == [p.doc_id for p in own] and r.ids.startswith(b"".join(p.ids for p in own))
     assert whole.keys() == runs.keys() and all(n == 64 or n & (n - 1) == 0 for n in whole.values())
     assert packing.pack(table(spark, rows).limit(0), TOKENIZER).count() == 0
 
@@ -298,6 +331,32 @@ def test_a_damaged_record_does_not_hide_the_next(spark, tmp_path):
     assert sorted(r.record_id or r.record_type for r in got) == ["a", "c", "damaged"]
 
 
+def test_an_archive_in_a_payload_is_not_read(spark, tmp_path):
+    """Members of a stored archive look like records of their own where a byte range starts inside it."""
+    def member(name, payload, level=9):
+        packer = zlib.compressobj(level, wbits=31)
+        return packer.compress(warc.record_bytes(name, None, payload, None, "2026-01-01T00:00:00Z")) + packer.flush()
+
+    inner = b"".join(member(f"inner {i}", os.urandom(300)) for i in range(300))
+    (tmp_path / "x.warc.gz").write_bytes(member("a", b"a") + member("outer", inner, 0) + member("z", b"z"))
+    archives = warc.archives_in(spark, str(tmp_path))
+    for size in (500, 20_000, 1 << 20):
+        got = warc.read_archives(archives, size).collect()
+        assert sorted(r.record_id or r.record_type for r in got) == ["a", "outer", "z"]
+        assert next(r.payload for r in got if r.record_id == "outer") == inner
+
+
+def test_large_repeated_payloads_revisit_the_latest_page(spark):
+    texts = {1: "x" * 999, 2: "x" * 999, 3: "y" * 1000, 9: "y" * 1000, 4: "y" * 1000, 5: "é" * 500, 6: "é" * 500, 7: None, 8: "",
+             10: "z" * 5000}
+    pages = table(spark, [(i, t, "kept") for i, t in [*texts.items(), (None, "y" * 1000), (9, "y" * 1000)]],
+                  "page_id long, html string, digest string")
+    got = [(r.page, r.original) for r in warc.with_revisits(pages, F.col("page_id"), F.col("html")).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(i, {3: 9, 4: 9, 5: 6}.get(i)) for i in [*texts, None, 9]], key=str)
+    assert warc.with_revisits(pages.limit(0), F.col("page_id"), F.col("html")).count() == 0
+
+
 # Chat text; all turns are made up for the test
 
 def test_turns_survive_their_own_marks(spark):
@@ -317,9 +376,12 @@ def test_turns_survive_their_own_marks(spark):
 def test_every_layout_gives_the_same_turns(spark):
     rows = ['{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}],"id":3}',
             '{"conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"a"}]}', '{"prompt":"q","response":"a"}',
-            '{"instruction":"q","input":null,"output":"a"}', '{"foo":1}', "no json", None]
+            '{"instruction":"q","input":null,"output":"a"}',
+            '{"prompt":"q","messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}', '{"foo":1}', "no json", None]
     frame = spark.createDataFrame([(r,) for r in rows], "json string")
     got = [r[0] and [tuple(t) for t in r[0]] for r in frame.select(chat.json_turns(F.col("json"))).collect()]
-    assert got == [[("user", "q"), ("assistant", "a")]] * 4 + [None] * 3
+    assert got == [[("user", "q"), ("assistant", "a")]] * 5 + [None] * 3
+    late = table(spark, [('{"messages":[{"role":"system","content":null},{"role":"user","content":"q"}]}',)], "json string")
+    assert [tuple(t) for t in late.select(chat.json_turns(F.col("json"))).first()[0]] == [("system", ""), ("user", "q")]
     asked = spark.createDataFrame([("q", "a", 1)], "prompt string, completion string, extra int")
     assert [tuple(t) for t in asked.select(chat.column_turns(asked)).first()[0]] == [("user", "q"), ("assistant", "a")]
