@@ -31,8 +31,8 @@ def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 1024."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack the token ids of all documents into whole sequences of 1024, each with the ids of its documents."""
+    return packing.sequences(packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [
