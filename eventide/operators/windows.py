@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from math import gcd
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -185,21 +185,31 @@ def sliding_means(readings: DataFrame, size_ms: int, step_ms: int, key: str = "d
     """Count and means per key over windows of ``size_ms`` that start at every multiple of ``step_ms``.
 
     ``readings`` needs event_ms, the key, temperature and humidity. Rows are first
-    summed in panes, the longest stretches that no window cuts, and only panes are
-    copied into the windows that overlap there.
+    summed in panes, the longest stretches that no window cuts. Each window is made
+    once, by the last of its panes, which sees the panes shortly before it.
     """
     pane_ms = gcd(size_ms, step_ms)
     panes = readings.groupBy(key, window_start_millis("event_ms", pane_ms).alias("pane")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("t"), F.sum("humidity").alias("h"))
-    last = window_start_millis("pane", step_ms)
-    # The first window still ends at or after the pane's end.
+    by_time = Window.partitionBy(key).orderBy("pane")
+    recent = by_time.rangeBetween(pane_ms - size_ms, Window.currentRow)
+    seen = panes.select(key, "pane", F.lead("pane").over(by_time).alias("next"),
+                        F.collect_list(F.struct("pane", "n", "t", "h")).over(recent).alias("panes"))
+    # The first window still ends at or after the pane's end; the last one ends before the next pane does.
     first = -window_start_millis(F.lit(size_ms - pane_ms) - F.col("pane"), step_ms)
+    last = window_start_millis(F.least("pane", F.col("next") - size_ms), step_ms)
     starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step_ms)))).alias("start")
-    return panes.select(key, starts, "n", "t", "h").groupBy(key, "start").agg(
-        F.sum("n").alias("count"), F.sum("t").alias("t"), F.sum("h").alias("h")).select(
+    inside = F.filter("panes", lambda p: p["pane"] >= F.col("start")).alias("inside")
+
+    def total(name: str, zero: Column) -> Column:
+        return F.aggregate("inside", zero, lambda sum_, p: sum_ + p[name]).alias(name)
+
+    sums = seen.select(key, starts, "panes").select(key, "start", inside).select(
+        key, "start", total("n", F.lit(0).cast("long")), total("t", F.lit(0.0)), total("h", F.lit(0.0)))
+    return sums.select(
         key, F.timestamp_millis("start").alias("window_start"),
-        F.timestamp_millis(F.col("start") + size_ms).alias("window_end"), "count",
-        (F.col("t") / F.col("count")).alias("avgTemperatures"), (F.col("h") / F.col("count")).alias("avgHumidity"))
+        F.timestamp_millis(F.col("start") + size_ms).alias("window_end"), F.col("n").alias("count"),
+        (F.col("t") / F.col("n")).alias("avgTemperatures"), (F.col("h") / F.col("n")).alias("avgHumidity"))
 
 
 def sessions(readings: DataFrame, gap_ms: int, key: str = "deviceId") -> DataFrame:

@@ -118,6 +118,13 @@ def test_sliding_windows_of_any_size(spark, size, step):
     assert {r[1:4] for r in rows_of(windows.sliding_means(rows, size, step))} == {w for w in want if w[2]}
 
 
+def test_sliding_windows_are_not_grouped_again(spark):
+    """Readings are summed in panes; what comes after holds no table of all windows in memory."""
+    rows = spark.createDataFrame([(1, 5, 1.0, 2.0)], "deviceId int, event_ms long, temperature double, humidity double")
+    plan = windows.sliding_means(rows, 300, 10)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+
+
 def test_gateway_reading_at_sensor_time(spark, tables, sensor):
     gateway = defaultdict(list)
     for r in brute.readings(load_records(tables, "gateway_records"), False):
