@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,19 +52,29 @@ def known_partitions(readings: DataFrame, named: frozenset[int], before: Progres
     return Progress({p: old.get(p, (None, began)) for p in sorted({*old, *first, *named})}, before and before.low)
 
 
-def with_low_watermark(readings: DataFrame, known: Progress, idle_ms: int,
+def progress_before(known: Progress, spark: SparkSession) -> DataFrame:
+    """The known partitions as rows."""
+    return spark.createDataFrame([(p, *at) for p, at in known.partitions.items()], PROGRESS)
+
+
+def with_arrivals(readings: DataFrame, known: Progress) -> DataFrame:
+    """Add ``arrival_ms`` to every reading; ``readings`` needs partition, offset and record_ms."""
+    heard = progress_before(known, readings.sparkSession).where("reached is not null").select(
+        "partition", F.col("arrived").alias("base_max"))
+    return preceding_max(readings, "record_ms", "_seen", base=heard).withColumn(
+        "arrival_ms", F.greatest("_seen", "record_ms")).drop("_seen", "record_ms")
+
+
+def with_low_watermark(arrived: DataFrame, known: Progress, idle_ms: int,
                        stretch_ms: int = DEFAULT_STRETCH_MS) -> DataFrame:
-    """Add ``arrival_ms`` and ``low_ms``, the low watermark when a record arrives, to every reading.
+    """Add ``stretch`` and ``low_ms``, the low watermark a record meets as far as its stretch of arrival time tells.
 
-    ``readings`` needs partition, offset, event_ms and record_ms. Every stretch of arrival time starts with the
-    progress of the partitions that matter in it, so stretches are independent of each other.
+    ``arrived`` needs partition, offset, event_ms and arrival_ms, and is read several times. Every stretch starts
+    with the progress of the partitions that matter in it, so stretches are independent of each other;
+    :func:`never_falling` brings them together.
     """
-    spark = readings.sparkSession
-    start = spark.createDataFrame([(p, *at) for p, at in known.partitions.items()], PROGRESS)
-    heard = start.where("reached is not null").select("partition", F.col("arrived").alias("base_max"))
-    arrival = F.greatest("_seen", "record_ms")
-    timed = preceding_max(readings, "record_ms", "_seen", base=heard).withColumn("arrival_ms", arrival).drop("_seen")
-    timed = timed.withColumn("_stretch", F.floor(F.col("arrival_ms") / stretch_ms))
+    start = progress_before(known, arrived.sparkSession)
+    timed = arrived.withColumn("stretch", F.floor(F.col("arrival_ms") / stretch_ms))
     carried = progress_by_stretch(timed, start, idle_ms, stretch_ms)
     columns = timed.columns
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in timed.schema]).add("low_ms", "long")
@@ -74,34 +84,38 @@ def with_low_watermark(readings: DataFrame, known: Progress, idle_ms: int,
 
     merged = timed.withColumn("_record", F.lit(True)).unionByName(
         carried.withColumn("_record", F.lit(False)), allowMissingColumns=True)
-    found = apply_in_order(merged, ["_stretch"], ["_record", "arrival_ms", "partition", "offset"], lows, schema)
+    return apply_in_order(merged, ["stretch"], ["_record", "arrival_ms", "partition", "offset"], lows, schema)
+
+
+def never_falling(found: DataFrame, known: Progress) -> DataFrame:
+    """Readings of :func:`with_low_watermark`, ``low_ms`` raised to the largest one of earlier stretches."""
     # One row for each stretch of time.
-    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    reached = found.groupBy("_stretch").agg(F.max("low_ms").alias("_low")).select(
-        "_stretch", F.max("_low").over(earlier).alias("_low"))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    reached = found.groupBy("stretch").agg(F.max("low_ms").alias("_low")).select(
+        "stretch", F.max("_low").over(earlier).alias("_low"))
     low = F.greatest("low_ms", "_low", F.lit(known.low).cast("long"))
-    return found.join(reached, "_stretch").withColumn("low_ms", low).drop("_stretch", "_low")
+    return found.join(F.broadcast(reached), "stretch").withColumn("low_ms", low).drop("stretch", "_low")
 
 
 def progress_by_stretch(timed: DataFrame, start: DataFrame, idle_ms: int, stretch_ms: int) -> DataFrame:
     """Progress of a partition at the start of each stretch until it is idle, and of the next one it has records in."""
-    first = timed.agg(F.min("_stretch")).scalar()
-    reached = timed.groupBy("partition", "_stretch").agg(
+    first = timed.agg(F.min("stretch")).scalar()
+    reached = timed.groupBy("partition", "stretch").agg(
         F.max("event_ms").alias("event_ms"), F.max("arrival_ms").alias("arrival_ms")).unionByName(
-        start.select("partition", (first - 1).alias("_stretch"), F.col("reached").alias("event_ms"),
+        start.select("partition", (first - 1).alias("stretch"), F.col("reached").alias("event_ms"),
                      F.col("arrived").alias("arrival_ms")))
-    by_time = Window.partitionBy("partition").orderBy("_stretch")
+    by_time = Window.partitionBy("partition").orderBy("stretch")
     upto = by_time.rowsBetween(Window.unboundedPreceding, 0)
-    so_far = reached.select("partition", "_stretch", F.max("event_ms").over(upto).alias("event_ms"),
-                            F.max("arrival_ms").over(upto).alias("arrival_ms"), F.lead("_stretch").over(by_time).alias("next"))
+    so_far = reached.select("partition", "stretch", F.max("event_ms").over(upto).alias("event_ms"),
+                            F.max("arrival_ms").over(upto).alias("arrival_ms"), F.lead("stretch").over(by_time).alias("next"))
 
     def numbers(low: Column, high: Column) -> Column:
         return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
 
     heard_until = F.floor((F.col("arrival_ms") + idle_ms) / stretch_ms)
-    between = numbers(F.col("_stretch") + 1, F.least(heard_until, F.col("next") - 1))
+    between = numbers(F.col("stretch") + 1, F.least(heard_until, F.col("next") - 1))
     following = F.when(F.col("next").isNull(), F.array().cast("array<bigint>")).otherwise(F.array("next"))
-    return so_far.select("partition", "event_ms", "arrival_ms", F.explode(F.concat(between, following)).alias("_stretch"))
+    return so_far.select("partition", "event_ms", "arrival_ms", F.explode(F.concat(between, following)).alias("stretch"))
 
 
 def running_low(batches: Iterator[pa.RecordBatch], idle_ms: int, columns: list[str]) -> Iterator[pa.RecordBatch]:

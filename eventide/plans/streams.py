@@ -65,14 +65,14 @@ def start_topic_to_files(
 
 
 def topic_stream_summaries(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Distinct summary rows a topic stream emitted over all its runs."""
-    return sensor_windows.read_summaries(spark, run_dir).select(*SUMMARY_COLUMNS).distinct()
+    """Summary rows a topic stream emitted over all its runs, each once."""
+    return sensor_windows.read_summaries(spark, run_dir).select(*SUMMARY_COLUMNS)
 
 
 def constant_state_means(spark: SparkSession, run_dir: str) -> DataFrame:
     return sensor_windows.read_summaries(spark, run_dir).select(
         "deviceId", "window_start", "window_end", "count", "avgTemperatures", "avgHumidity"
-    ).distinct()
+    )
 
 
 def window_means_constant_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,34 +84,45 @@ TOPIC_JOB_CONSTANT_STATE = WindowJob(TOPIC_JOB_WINDOW_MS, TOPIC_JOB_DELAY_MS, pa
 FILE_JOB = WindowJob(FILE_JOB_WINDOW_MS, FILE_JOB_DELAY_MS, payload_time=False, output_topic=None, hourly_lines=True)
 
 
+def _with_windows(readings: DataFrame, job: WindowJob) -> DataFrame:
+    return windows.assign_windows(readings, "event_ms", job.window_ms).withColumn("event_time", F.timestamp_millis("event_ms"))
+
+
 def _timed(classified: DataFrame, base: DataFrame, job: WindowJob) -> DataFrame:
     """Accepted readings of this step with their windows, and whether they are late in their partition."""
     marked = preceding_max(classified, "event_ms", "_ahead", base=base).where(F.col("reason").isNull())
-    marked = windows.assign_windows(marked, "event_ms", job.window_ms).withColumn(
-        "event_time", F.timestamp_millis("event_ms"))
-    return marked.withColumn("late", lateness.is_late(watermark_ms=F.col("_ahead") - F.lit(job.delay_ms)))
+    return _with_windows(marked, job).withColumn(
+        "late", lateness.is_late(watermark_ms=F.col("_ahead") - F.lit(job.delay_ms)))
 
 
-def _without_idle(timed: DataFrame, step: int, log: StepLog, job: WindowJob) -> tuple[DataFrame, int | None]:
-    """Readings that are also late where idle partitions don't count, and the watermark after this step."""
+def _without_idle(classified: DataFrame, timed: DataFrame, step: int, log: StepLog,
+                  job: WindowJob) -> tuple[DataFrame, int | None, list[DataFrame]]:
+    """Readings that are also late where idle partitions don't count, the watermark after this step, and what is cached."""
     spark = timed.sparkSession
     # One row per topic partition.
     rows = log.state(spark, "arrivals", step - 1, ARRIVALS_SCHEMA).collect()
     before = idle.Progress({r.partition: (r.reached, r.arrived) for r in rows}, rows[0].low) if rows else None
-    timed = timed.withColumn("record_ms", F.unix_millis("record_time"))
-    known = idle.known_partitions(timed, job.partitions, before)
+    record_ms = F.unix_millis("record_time").alias("record_ms")
+    known = idle.known_partitions(
+        classified.where(F.col("reason").isNull()).select("partition", record_ms), job.partitions, before)
+    cached = []
     if known:
-        timed = idle.with_low_watermark(timed, known, job.idle_ms).persist()
+        # Only what can't be worked out again moves between tasks.
+        arrived = idle.with_arrivals(timed.select(
+            "partition", "offset", "deviceId", "temperature", "humidity", "event_ms", record_ms, "late"), known).persist()
+        found = idle.with_low_watermark(arrived, known, job.idle_ms).persist()
+        cached = [arrived, found]
+        timed = _with_windows(idle.never_falling(found, known), job)
         timed = timed.withColumn("late", F.col("late") | lateness.is_late(watermark_ms="low_ms"))
-        moved = {r.partition: (r.reached, r.arrived) for r in timed.groupBy("partition").agg(
+        moved = {r.partition: (r.reached, r.arrived) for r in arrived.groupBy("partition").agg(
             F.max("event_ms").alias("reached"), F.max("arrival_ms").alias("arrived")).collect()}
-        lows = timed.agg(F.max("low_ms")).first()[0]
+        lows = [known.low, found.agg(F.max("low_ms")).first()[0]]
         reached = {p: (max((x for x in (moved.get(p, at)[0], at[0]) if x is not None), default=None),
                        moved.get(p, at)[1]) for p, at in known.partitions.items()}
-        known = idle.Progress(reached, known.low if lows is None else lows).at_end(job.idle_ms)
+        known = idle.Progress(reached, max((x for x in lows if x is not None), default=None)).at_end(job.idle_ms)
     after = [(p, *at, known.low) for p, at in known.partitions.items()] if known else []
     log.save_state(spark.createDataFrame(after, ARRIVALS_SCHEMA), "arrivals", step)
-    return timed, known and known.low
+    return timed, known and known.low, cached
 
 
 def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
@@ -137,9 +148,9 @@ def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> No
     event_ms = F.col("timestamp") if job.payload_time else F.unix_millis("record_time")
     classified = classified.withColumn("event_ms", event_ms).persist()
     before = log.state(spark, "partitions", step - 1, PARTITIONS_SCHEMA)
-    timed = _timed(classified, before, job)
+    timed, cached = _timed(classified, before, job), []
     if job.idle_ms is not None:
-        timed, low = _without_idle(timed, step, log, job)
+        timed, low, cached = _without_idle(classified, timed, step, log, job)
     kept = timed.where(~F.col("late")).select(*ROW_COLUMNS).persist()
     try:
         maxima = classified.where(F.col("event_ms").isNotNull()).groupBy("partition").agg(
@@ -175,8 +186,8 @@ def window_step(batch: DataFrame, step: int, log: StepLog, job: WindowJob) -> No
         _emit(closed, step, log, job)
         log.finish(spark, step)
     finally:
-        kept.unpersist()
-        classified.unpersist()
+        for frame in (kept, *cached, classified):
+            frame.unpersist()
 
 
 def _emit(closed: DataFrame, step: int, log: StepLog, job: WindowJob) -> None:

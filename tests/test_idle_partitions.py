@@ -78,6 +78,8 @@ def test_steps_carry_on_where_the_last_one_ended(spark, tmp_path):
         write_records(spark, feed, part)
         streams.run_sensor_stream(spark, feed, job, run_dir)
     got = streams.topic_stream_summaries(spark, run_dir).drop("message")
+    # Summaries with their lists are read as written, not shuffled once more.
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
     assert summaries(got) == expected(load_records(str(tmp_path), "sensor_records"))
 
 
