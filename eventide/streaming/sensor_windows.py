@@ -125,10 +125,22 @@ def _without_idle(classified: DataFrame, timed: DataFrame, step: int, log: StepL
     return timed, known and known.low, cached
 
 
-def watermark_partitions(records: DataFrame, job: WindowJob) -> frozenset[int]:
-    """Partitions of captured records that set a watermark under the job's rules; one number for each."""
-    rows = decode.timestamped_readings(records) if job.payload_time else records
-    return frozenset(r.partition for r in rows.select("partition").distinct().collect())
+def watermark_partitions(records: DataFrame, job: WindowJob, first: int = 1000) -> frozenset[int]:
+    """Partitions of captured records that set a watermark under the job's rules; one number for each.
+
+    Most show it in their ``first`` offsets; the records of the others are all decoded.
+    """
+    starts = records.groupBy("partition").agg(F.min("offset").alias("_start"))
+    unknown = {r.partition for r in starts.collect()}
+    if not job.payload_time:
+        return frozenset(unknown)
+
+    def decoding(rows: DataFrame) -> set[int]:
+        return {r.partition for r in decode.timestamped_readings(rows).select("partition").distinct().collect()}
+
+    found = decoding(records.join(F.broadcast(starts), "partition").where(F.col("offset") < F.col("_start") + first))
+    unknown -= found
+    return frozenset(found | decoding(records.where(F.col("partition").isin(unknown))) if unknown else found)
 
 
 def _low_watermark(reached: DataFrame, job: WindowJob) -> int | None:
