@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.json import parse_json_bytes
-from eventide.session import configure
+from eventide.session import configure, stage
 
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number", type(None): "null"}
 
@@ -35,11 +35,15 @@ def field_inventory(records: DataFrame) -> DataFrame:
     configure(records.sparkSession)
     shape = F.pandas_udf(lambda texts: pd.Series([payload_shape(t) for t in texts], dtype=object), "string")
     valid = records.where(parse_json_bytes("value").isNotNull())
-    # Copies are equal rows, so a distinct over these columns leaves one of each record and moves no payload.
-    once = valid.select("topic", "partition", "offset", "timestamp", shape(F.col("value").cast("string")).alias("shape")).distinct()
+    shaped = stage(valid.select("topic", "partition", "offset", "timestamp", shape(F.col("value").cast("string")).alias("shape")),
+                   "payload_shapes")
+    # Copies are told apart by a short digest of topic and shape, so a record takes little memory.
+    digest = F.substring(F.unhex(F.sha2(F.concat("topic", F.lit("\n"), "shape"), 256)), 1, 16).alias("digest")
+    once = shaped.select(digest, "partition", "offset", "timestamp").distinct()
     span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    shapes = once.withColumns({"first_seen": F.col("timestamp"), "last_seen": F.col("timestamp")}).groupBy(
-        "topic", "shape").agg(F.count(F.lit(1)).alias("n"), *span)
+    counted = once.withColumns({"first_seen": F.col("timestamp"), "last_seen": F.col("timestamp")}).groupBy("digest").agg(
+        F.count(F.lit(1)).alias("n"), *span)
+    shapes = counted.join(shaped.select("topic", "shape").distinct().select("topic", "shape", digest), "digest")
     fields = shapes.withColumn("at", F.explode(F.from_json("shape", "array<array<string>>")))
     return fields.groupBy("topic", F.col("at")[0].alias("field"), F.col("at")[1].alias("json_type")).agg(
         F.sum("n").alias("records"), *span)

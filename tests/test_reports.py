@@ -48,6 +48,13 @@ def test_fields_of_odd_payloads(spark):
                    ("/k", "string"): 1, ("/n", "number"): 1, ("/m", "number"): 1, ("", "string"): 1, ("/a", "boolean"): 1}
 
 
+def test_copies_are_told_apart_without_their_shapes(spark):
+    record = (None, b'{"a":1}', "t", 0, 1, None, 0)
+    plan = field_inventory(as_records(spark.createDataFrame([record] * 2, RECORD_SCHEMA)))._jdf.queryExecution().optimizedPlan()
+    by_record = [line for line in plan.toString().splitlines() if "Aggregate [" in line and "offset#" in line]
+    assert by_record and not any("shape#" in line for line in by_record)
+
+
 def far_out(rows, factor):
     """(row, median, spread) of every row (key, value, ...) too far from its key's median."""
     groups = defaultdict(list)
